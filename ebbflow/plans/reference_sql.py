@@ -1,0 +1,11 @@
+"""DuckDB SQL stating the results of the jobs, used by the test-suite.
+
+Each constant is the full result of one job over views named after the export
+tables (``raw_events``, ``feature_store``, ``model_weights``).
+"""
+
+from __future__ import annotations
+
+
+def reference_sql() -> dict[str, str]:
+    return {}

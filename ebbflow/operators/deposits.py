@@ -193,3 +193,11 @@ def approx_deposit_quantiles(flat: DataFrame, accuracy: int = 10_000) -> DataFra
         F.col("q")[1].cast("long").alias("p90"),
         F.col("q")[2].cast("long").alias("p99"),
     )
+
+
+def daily_deposits(flat: DataFrame) -> DataFrame:
+    """Deposit count and amount per UTC day (the batch form of the daily
+    deposit stream)."""
+    return deposit_events(flat).groupBy(utc_day(TS).alias("event_day")).agg(
+        F.count(F.lit(1)).alias("deposits"), F.sum(_amount()).cast("long").alias("amount")
+    )

@@ -18,8 +18,8 @@ EVENT_ALIASES: dict[str, str] = {
 }
 
 
-def _matches(params: Column, key: str) -> Column:
-    return F.filter(params, lambda p: p["key"] == F.lit(key))
+def _keys(params: Column) -> Column:
+    return params["key"]
 
 
 def event_param(params: str | Column, key: str, slot: str) -> Column:
@@ -27,17 +27,21 @@ def event_param(params: str | Column, key: str, slot: str) -> Column:
     ``double_value``) of a key/value parameter list.
 
     A missing key, a NULL or empty list, or a value held in another slot gives
-    NULL. The lookup is a higher-order array function, so it stays in generated
-    code and never explodes the list into extra rows.
+    NULL. The lookup finds the key's position in the list's key column and
+    reads that element -- plain array expressions that whole-stage codegen
+    compiles (lambda-based ``filter`` would be interpreted row by row), and
+    the list is never exploded into extra rows.
     """
     params = F.col(params) if isinstance(params, str) else params
-    return F.get(_matches(params, key), 0)["value"][slot]
+    pos = F.array_position(_keys(params), F.lit(key))
+    return F.get(params, (pos - 1).cast("int"))["value"][slot]
 
 
 def param_occurrences(params: str | Column, key: str) -> Column:
     """How many entries of the parameter list carry ``key`` (0 for NULL lists)."""
     params = F.col(params) if isinstance(params, str) else params
-    return F.coalesce(F.size(_matches(params, key)), F.lit(0))
+    keys = _keys(params)
+    return F.coalesce(F.size(keys) - F.size(F.array_remove(keys, F.lit(key))), F.lit(0))
 
 
 def alias_event_name(name: str | Column, aliases: Mapping[str, str] | None = None) -> Column:

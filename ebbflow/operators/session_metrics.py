@@ -74,21 +74,21 @@ def approx_top_landing_pages(sessions: DataFrame, min_share: float = 0.01) -> Da
     )
 
 
-def dormancy_gaps(sessions: DataFrame) -> DataFrame:
+def dormancy_gaps(sessions: DataFrame, bucket_micros: int = 3_600_000_000) -> DataFrame:
     """Mean, longest and latest gap (hours) between a device's consecutive
     session starts.
 
-    A device's sessions are ordered within (device, UTC day) buckets, so even
-    a device with millions of sessions is split across many window groups;
-    the gaps that cross a day boundary come from a second, per-device window
-    over one row per active day. The mean needs no ordering at all:
-    (last start - first start) / (sessions - 1).
+    A device's sessions are ordered within (device, time bucket) groups --
+    an hour by default -- so even a device with millions of sessions is split
+    across many small window groups; the gaps that cross a bucket boundary
+    come from a second, per-device window over one row per active bucket. The
+    mean needs no ordering at all: (last start - first start) / (sessions - 1).
     """
     hour = 3_600_000_000.0
     s = sessions.where(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()).select(
         "user_pseudo_id", F.unix_micros("session_start").alias("t")
     )
-    s = s.withColumn("day", F.floor(F.col("t") / F.lit(86_400_000_000)))
+    s = s.withColumn("day", F.floor(F.col("t") / F.lit(bucket_micros)))
     in_day = s.withColumn(
         "gap", F.col("t") - F.lag("t").over(_window("user_pseudo_id", "day", order="t"))
     )

@@ -70,6 +70,7 @@ JOBS: dict[str, Job] = {
     "deposit_funnel": jobs.deposit_funnel,
     "kyc_dropoff_users": jobs.kyc_dropoff_users,
     "approx_deposit_quantiles": jobs.approx_deposit_quantiles,
+    "daily_deposits": jobs.daily_deposits,
     # activity
     "login_frequency": jobs.login_frequency,
     "account_devices": jobs.account_devices,
@@ -80,6 +81,7 @@ JOBS: dict[str, Job] = {
     "top_devices_by_events": jobs.top_devices_by_events,
     "sessions_per_user_histogram": jobs.sessions_per_user_histogram,
     "cohort_retention": jobs.cohort_retention,
+    "user_activity": jobs.user_activity,
     # streams
     "stream_flatten_events": streams.run_stream_flatten,
     "stream_dedupe_events": streams.run_stream_dedupe,

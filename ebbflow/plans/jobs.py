@@ -325,6 +325,10 @@ def approx_deposit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return deposits.approx_deposit_quantiles(inputs.distinct_flat(spark, data_dir))
 
 
+def daily_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deposits.daily_deposits(inputs.distinct_flat(spark, data_dir))
+
+
 def login_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.login_frequency(inputs.distinct_flat(spark, data_dir))
 
@@ -358,5 +362,9 @@ def sessions_per_user_histogram(spark: SparkSession, data_dir: str) -> DataFrame
     return activity.sessions_per_user_histogram(inputs.all_flat_events(spark, data_dir))
 
 
+def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_activity(inputs.all_flat_events(spark, data_dir))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.cohort_retention(inputs.all_flat_events(spark, data_dir))

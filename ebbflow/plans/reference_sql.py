@@ -587,4 +587,6 @@ def reference_sql() -> dict[str, str]:
         "stream_sessionize": ALL_SHARD_SESSIONS_SQL,
         "stream_user_activity": STREAM_USER_ACTIVITY_SQL,
         "stream_daily_deposits": STREAM_DAILY_DEPOSITS_SQL,
+        "daily_deposits": STREAM_DAILY_DEPOSITS_SQL,
+        "user_activity": STREAM_USER_ACTIVITY_SQL,
     }

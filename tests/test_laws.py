@@ -62,10 +62,10 @@ def test_dedupe_copies_sum_to_rows_and_is_stable(spark, data_dir):
 def test_replay_resumes_and_repeats_nothing(spark, data_dir, warehouse):
     first = pipelines.replay_daily_refreshes(spark, data_dir, days=3, root=warehouse, key="t")
     log = pipelines.StageLog(spark, f"{warehouse}", "replay_daily_refreshes", "t")
-    assert log.finished() == ["day-01", "day-02", "day-03"]
+    assert log.finished() == ["day-01", "day-02", "day-03", "flatten"]
     resumed = pipelines.replay_daily_refreshes(spark, data_dir, days=3, root=warehouse, key="t")
     assert _rows(first) == _rows(resumed)
-    assert log.finished() == ["day-01", "day-02", "day-03"]
+    assert log.finished() == ["day-01", "day-02", "day-03", "flatten"]
     # The same days applied by hand, in order, give the same store.
     flat = inputs.flat_events(spark, data_dir)
     current = inputs.feature_store(spark, data_dir)

@@ -204,12 +204,8 @@ def country_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def _train_and_save(
     spark: SparkSession, store: DataFrame, name: str, balance: bool, root: str | None
 ) -> DataFrame:
-    matrix = training.training_matrix(store)
-    fit = fit_churn(matrix, balance=balance)
-    levels = training.country_levels(matrix).select(
-        F.col(training.CATEGORICAL).alias("level"), "n_rows", "is_baseline"
-    )
-    save_model(spark, name, fit.coefficients(spark), levels, fit.report(), root=root)
+    fit = fit_churn(training.training_matrix(store), balance=balance)
+    save_model(spark, name, fit.coefficients(spark), fit.levels_frame(spark), fit.report(), root=root)
     coefficients, _, _ = load_model(spark, name, root=root)
     return coefficients
 

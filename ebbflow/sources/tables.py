@@ -104,6 +104,15 @@ class SnapshotTable:
         self._commit(snapshot, tag)
         return snapshot
 
+    def write_parts(self, parts: dict[str, DataFrame], tag: str | None = None) -> str:
+        """Write several DataFrames as sub-folders of ONE snapshot and commit
+        them together (used for objects made of several tables, like models)."""
+        snapshot = f"{self.path}/snap-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        for part, df in parts.items():
+            df.write.mode("errorifexists").parquet(f"{snapshot}/{part}")
+        self._commit(snapshot, tag)
+        return snapshot
+
     def _commit(self, snapshot: str, tag: str | None) -> None:
         row = [(time.time_ns(), snapshot, tag)]
         (

@@ -52,8 +52,21 @@ def validate_raw_events(raw: DataFrame) -> DataFrame:
     return with_rejection_reason(raw).where(F.col("reason").isNotNull())
 
 
-def flat_columns(aliases: Mapping[str, str] | None = None) -> list[Column]:
+# Flat column -> (parameter key, value slot) read from the parameter list.
+FLAT_PARAMS: dict[str, tuple[str, str]] = {
+    "page_location": ("page_location", "string_value"),
+    "ga_session_id": ("ga_session_id", "int_value"),
+    "engagement_time_msec": ("engagement_time_msec", "int_value"),
+    "deposit_amount_usd": ("value", "int_value"),
+}
+
+
+def flat_columns(
+    aliases: Mapping[str, str] | None = None,
+    params: Mapping[str, tuple[str, str]] | None = None,
+) -> list[Column]:
     """The projection from a raw row to a flat event row."""
+    params = FLAT_PARAMS if params is None else params
     return [
         F.col("event_date"),
         F.try_to_date(F.col("event_date"), "yyyyMMdd").alias("event_date_parsed"),
@@ -62,12 +75,7 @@ def flat_columns(aliases: Mapping[str, str] | None = None) -> list[Column]:
         alias_event_name("event_name", aliases).alias("fintech_event_name"),
         F.col("user_pseudo_id"),
         F.col("user_id"),
-        event_param("event_params", "page_location", "string_value").alias("page_location"),
-        event_param("event_params", "ga_session_id", "int_value").alias("ga_session_id"),
-        event_param("event_params", "engagement_time_msec", "int_value").alias(
-            "engagement_time_msec"
-        ),
-        event_param("event_params", "value", "int_value").alias("deposit_amount_usd"),
+        *[event_param("event_params", key, slot).alias(name) for name, (key, slot) in params.items()],
         F.col("traffic_source.source").alias("traffic_source"),
         F.col("traffic_source.medium").alias("traffic_medium"),
         F.col("geo.country").alias("country"),
@@ -78,13 +86,16 @@ def flatten_events(
     raw: DataFrame,
     aliases: Mapping[str, str] | None = None,
     extra: Mapping[str, Column] | None = None,
+    params: Mapping[str, tuple[str, str]] | None = None,
 ) -> DataFrame:
     """One flat row per readable raw row; repeated rows stay repeated.
 
-    ``extra`` adds named columns computed from the raw row (for example the
-    parameter value in another slot) after the standard flat columns.
+    ``aliases`` renames event names (default ``EVENT_ALIASES``), ``params``
+    chooses the parameter columns (default ``FLAT_PARAMS``) and ``extra`` adds
+    named columns computed from the raw row (for example the parameter value
+    in another slot) after the standard flat columns.
     """
-    cols = flat_columns(aliases) + [c.alias(n) for n, c in (extra or {}).items()]
+    cols = flat_columns(aliases, params) + [c.alias(n) for n, c in (extra or {}).items()]
     return raw.where(rejection_reason().isNull()).select(*cols)
 
 

@@ -8,6 +8,8 @@ are the only things collected to the driver while building a fit.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +30,25 @@ NUMERIC_COVARIATES = [
 ]
 
 
-def split_bucket(key: str | Column = KEY, buckets: int = 10) -> Column:
-    """|fingerprint64(key) mod buckets|, the remainder keeping the dividend's sign."""
+def split_bucket(
+    key: str | Column = KEY, buckets: int = 10, hasher: Callable[[Column], Column] | None = None
+) -> Column:
+    """|hash(key) mod buckets|, the remainder keeping the dividend's sign.
+
+    The default hash is FarmHash Fingerprint64; any column function returning
+    a signed long (for example ``F.xxhash64``, which stays in the JVM) can be
+    given instead, at the price of a different split.
+    """
     key = F.col(key) if isinstance(key, str) else key
-    return F.abs(fingerprint64(key) % F.lit(buckets)).cast("int")
+    h = (hasher or fingerprint64)(key)
+    return F.abs(h % F.lit(buckets)).cast("int")
 
 
-def split_assignment(store: DataFrame, train_buckets: int = 8, buckets: int = 10) -> DataFrame:
+def split_assignment(
+    store: DataFrame, train_buckets: int = 8, buckets: int = 10, hasher: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """Every stored device with its bucket and split ('train' or 'holdout')."""
-    b = split_bucket(KEY, buckets)
+    b = split_bucket(KEY, buckets, hasher)
     return store.select(KEY, b.alias("bucket")).withColumn(
         "split", F.when(F.col("bucket") < train_buckets, "train").otherwise("holdout")
     )
@@ -66,13 +78,18 @@ def model_rows(store: DataFrame) -> DataFrame:
     return store.select(KEY, *covariates())
 
 
-def training_matrix(store: DataFrame, train_buckets: int = 8, buckets: int = 10) -> DataFrame:
+def training_matrix(
+    store: DataFrame, train_buckets: int = 8, buckets: int = 10, hasher: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """Model rows of the devices in the training split."""
-    return model_rows(store).where(split_bucket(KEY, buckets) < train_buckets)
+    return model_rows(store).where(split_bucket(KEY, buckets, hasher) < train_buckets)
 
 
-def holdout_rows(store: DataFrame, train_buckets: int = 8, buckets: int = 10) -> DataFrame:
-    return model_rows(store).where(split_bucket(KEY, buckets) >= train_buckets)
+def holdout_rows(
+    store: DataFrame, train_buckets: int = 8, buckets: int = 10, hasher: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """Model rows of the held-out devices."""
+    return model_rows(store).where(split_bucket(KEY, buckets, hasher) >= train_buckets)
 
 
 def class_counts(matrix: DataFrame, label: str = LABEL) -> dict[int, int]:

@@ -99,6 +99,21 @@ def flatten_events(
     return raw.where(rejection_reason().isNull()).select(*cols)
 
 
+def flatten_with_rejects(raw: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """Every raw row once: flat columns, the rejection ``reason`` (NULL when
+    readable), a ``rejected`` flag and, for rejected rows only, the whole raw
+    row as ``raw``. Writing this once, partitioned by ``rejected``, publishes
+    the flat table and the quarantine from a single scan of the export."""
+    reason = rejection_reason()
+    raw_struct = F.struct(*[F.col(c) for c in schemas.RAW_COLUMNS])
+    return raw.select(
+        *flat_columns(aliases),
+        reason.alias("reason"),
+        reason.isNotNull().alias("rejected"),
+        F.when(reason.isNotNull(), raw_struct).alias("raw"),
+    )
+
+
 def any_slot_amount() -> Column:
     """Deposit amount from whichever numeric slot carries it (int first), else 0."""
     return F.coalesce(

@@ -27,12 +27,11 @@ from ebbflow.operators import (
 )
 from ebbflow.operators.flatten import (
     dedupe_raw_events as dedupe_op,
-    flatten_events as flatten_op,
     validate_raw_events as validate_op,
 )
 from ebbflow.operators.model import train_churn_model as fit_churn
 from ebbflow.operators.sessions import sessionize
-from ebbflow.plans import inputs
+from ebbflow.plans import inputs, staging
 from ebbflow.sources.models import load_model, save_model
 from ebbflow.sources.tables import SnapshotTable, publish_view, warehouse_root
 
@@ -58,12 +57,10 @@ def flatten_events(
     root: str | None = None,
 ) -> DataFrame:
     """Flatten a shard range, quarantine unreadable rows, publish the flat table
-    partitioned by ``event_date_parsed``."""
+    partitioned by ``event_date_parsed`` -- all from one scan of the export."""
     raw = inputs.raw_events(spark, data_dir, start, end)
-    _table(spark, "quarantine/raw_events", root).write(validate_op(raw))
-    flat = flatten_op(raw)
-    path = _table(spark, "flat_events", root).write(flat, partition_by=["event_date_parsed"])
-    return spark.read.parquet(path).select(*schemas.FLAT_COLUMNS)
+    path = staging.publish_flat_events(spark, raw, warehouse_root(spark, root))
+    return staging.read_flat_events(spark, path)
 
 
 def validate_raw_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -113,6 +113,10 @@ class SnapshotTable:
         self._commit(snapshot, tag)
         return snapshot
 
+    def commit_path(self, path: str, tag: str | None = None) -> None:
+        """Make an already written folder the table's current snapshot."""
+        self._commit(path, tag)
+
     def _commit(self, snapshot: str, tag: str | None) -> None:
         row = [(time.time_ns(), snapshot, tag)]
         (

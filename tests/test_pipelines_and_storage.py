@@ -5,7 +5,9 @@ import tempfile
 import pytest
 
 from ebbflow import schemas
+from ebbflow.operators.flatten import validate_raw_events
 from ebbflow.plans import inputs, jobs, pipelines
+from ebbflow.plans.staging import read_quarantine
 from ebbflow.sources.models import load_model, save_model
 from ebbflow.sources.tables import SnapshotTable, publish_view
 from tests.rows import golden_rows, raw_frame
@@ -71,5 +73,7 @@ def test_flatten_job_writes_partitioned_table_and_quarantine(spark, data_root, w
     files = spark.read.parquet(table.current_path()).inputFiles()
     assert any("event_date_parsed=2021-01-01" in f for f in files)
     assert flat.count() == inputs.flat_events(spark, data_dir).count()
-    quarantine = SnapshotTable(spark, warehouse, "quarantine/raw_events").read()
-    assert quarantine.where("reason IS NULL").count() == 0
+    quarantine = read_quarantine(spark, SnapshotTable(spark, warehouse, "quarantine/raw_events").current_path())
+    assert quarantine.columns == schemas.RAW_COLUMNS + ["reason"]
+    expected = validate_raw_events(inputs.raw_events(spark, data_dir, "20210101", "20210107"))
+    assert quarantine.exceptAll(expected).count() == 0 and expected.exceptAll(quarantine).count() == 0

@@ -153,9 +153,8 @@ def publish_view(
     session view of the same name at it. Dashboards read the view; a rerun
     replaces it only after the new snapshot is complete."""
     table = SnapshotTable(spark, warehouse_root(spark, root), f"views/{name}")
-    table.write(df)
-    out = table.read()
-    out.createOrReplaceTempView(name)
+    path = table.write(df)
+    spark.read.schema(df.schema).parquet(path).createOrReplaceTempView(name)
     return spark.table(name)
 
 

@@ -179,6 +179,7 @@ def user_features(
     flat: DataFrame,
     bounds: Bounds,
     incremental: bool = False,
+    restrict_first: bool = False,
 ) -> DataFrame:
     """Feature rows with the churn label.
 
@@ -186,11 +187,21 @@ def user_features(
     C. ``incremental=True`` keeps only devices that also have an event after L
     -- the delta a scheduled refresh recomputes. Because such a device's latest
     event lies after C, the label of an incremental row is always 0.
+
+    By default the delta falls out of the one device aggregate (latest event
+    after L), which needs a single pass. ``restrict_first=True`` instead
+    semi-joins the events to the devices active after L before aggregating;
+    that is cheaper when few devices changed and their keys are small enough
+    for adaptive execution to broadcast them, since only their events then
+    reach the aggregation.
     """
     spark = flat.sparkSession
     if bounds.empty:
         return spark.createDataFrame([], schemas.FEATURE_STORE)
     events = flat.where(F.col(USER).isNotNull() & (F.col(TS) <= F.lit(bounds.end)))
+    if incremental and restrict_first:
+        changed = events.where(F.col(TS) > F.lit(bounds.lookback)).select(USER).distinct()
+        events = events.join(changed, USER, "left_semi")
     agg = events.groupBy(USER).agg(*_feature_aggregates(bounds.cutoff))
     agg = agg.where(F.col("first_seen").isNotNull())
     if incremental:
@@ -210,11 +221,12 @@ def features_as_of(
     label_window: int = LABEL_WINDOW_MICROS,
     lookback: int = LOOKBACK_MICROS,
     incremental: bool = False,
+    restrict_first: bool = False,
 ) -> DataFrame:
     """Feature snapshot computed as it would have been at ``as_of``."""
     visible = hide_after(flat, as_of)
     bounds = collect_bounds(visible, label_window, lookback)
-    return user_features(visible, bounds, incremental=incremental)
+    return user_features(visible, bounds, incremental=incremental, restrict_first=restrict_first)
 
 
 __all__ = [

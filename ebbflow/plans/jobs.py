@@ -149,7 +149,7 @@ def full_feature_snapshot_6h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.features_as_of(inputs.flat_events(spark, data_dir), incremental=True)
+    return features.features_as_of(inputs.flat_events(spark, data_dir), incremental=True, restrict_first=True)
 
 
 def features_as_of(spark: SparkSession, data_dir: str, as_of: int = 1_609_804_800_000_000) -> DataFrame:
@@ -158,7 +158,7 @@ def features_as_of(spark: SparkSession, data_dir: str, as_of: int = 1_609_804_80
 
 # ----------------------------------------------------------------------- store
 def _refreshed(spark: SparkSession, data_dir: str) -> DataFrame:
-    delta = features.features_as_of(inputs.flat_events(spark, data_dir), incremental=True)
+    delta = features.features_as_of(inputs.flat_events(spark, data_dir), incremental=True, restrict_first=True)
     return store_ops.upsert(inputs.feature_store(spark, data_dir), delta)
 
 

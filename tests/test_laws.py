@@ -73,3 +73,11 @@ def test_replay_resumes_and_repeats_nothing(spark, data_dir, warehouse):
         current = store_ops.upsert(current, features.features_as_of(flat, as_of=as_of, incremental=True))
         current = spark.createDataFrame(current.collect(), FEATURE_STORE)
     assert _rows(current) == _rows(first)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_incremental_strategies_agree(spark, data_root, scale):
+    flat = inputs.flat_events(spark, f"{data_root}/{scale}")
+    fused = features.features_as_of(flat, incremental=True)
+    restricted = features.features_as_of(flat, incremental=True, restrict_first=True)
+    assert _rows(fused) == _rows(restricted)

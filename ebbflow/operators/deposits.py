@@ -201,3 +201,54 @@ def daily_deposits(flat: DataFrame) -> DataFrame:
     return deposit_events(flat).groupBy(utc_day(TS).alias("event_day")).agg(
         F.count(F.lit(1)).alias("deposits"), F.sum(_amount()).cast("long").alias("amount")
     )
+
+
+def deposit_velocity_by_cohort(flat: DataFrame) -> DataFrame:
+    """How fast each daily acquisition cohort funds its accounts.
+
+    Cohort = UTC date of a device's first event. One row per cohort and day
+    offset from 0 to the last event day: depositing devices, deposits and
+    amount that day, the cohort's cumulative amount and that amount per cohort
+    device. Device-day deposit totals are aggregated before the join to the
+    per-device cohort, and the cumulative sum runs over one row per day of a
+    cohort.
+    """
+    devices = flat.where(F.col(KEY).isNotNull())
+    cohort = devices.groupBy(KEY).agg(F.min(utc_day(TS)).alias("cohort_date"))
+    sizes = cohort.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_users"))
+    daily = (
+        deposit_events(devices)
+        .groupBy(KEY, utc_day(TS).alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(_amount()).alias("amt"))
+    )
+    per_offset = (
+        daily.join(cohort, KEY)
+        .groupBy("cohort_date", F.datediff("day", "cohort_date").alias("day_offset"))
+        .agg(
+            F.count(F.lit(1)).alias("depositors"),
+            F.sum("n").alias("deposits"),
+            F.sum("amt").alias("amount"),
+        )
+    )
+    last = devices.agg(F.max(utc_day(TS)).alias("last_day"))
+    grid = sizes.crossJoin(F.broadcast(last)).select(
+        "cohort_date",
+        "cohort_users",
+        F.explode(F.sequence(F.lit(0), F.datediff("last_day", "cohort_date"))).alias("day_offset"),
+    )
+    w = Window.partitionBy("cohort_date").orderBy("day_offset").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    filled = grid.join(per_offset, ["cohort_date", "day_offset"], "left").fillna(
+        0, subset=["depositors", "deposits", "amount"]
+    )
+    return filled.select(
+        "cohort_date",
+        F.col("day_offset").cast("int"),
+        F.col("cohort_users").cast("long"),
+        F.col("depositors").cast("long"),
+        F.col("deposits").cast("long"),
+        F.col("amount").cast("long"),
+        F.sum("amount").over(w).cast("long").alias("cumulative_amount"),
+        (F.sum("amount").over(w) / F.col("cohort_users")).alias("cumulative_amount_per_user"),
+    )

@@ -53,6 +53,7 @@ JOBS: dict[str, Job] = {
     "evaluate_holdout": jobs.evaluate_holdout,
     "holdout_calibration": jobs.holdout_calibration,
     "top_at_risk_depositors": jobs.top_at_risk_depositors,
+    "churn_risk_tiers": jobs.churn_risk_tiers,
     # churn analysis and survival
     "churn_by_country": jobs.churn_by_country,
     "churn_by_recency": jobs.churn_by_recency,
@@ -71,6 +72,7 @@ JOBS: dict[str, Job] = {
     "kyc_dropoff_users": jobs.kyc_dropoff_users,
     "approx_deposit_quantiles": jobs.approx_deposit_quantiles,
     "daily_deposits": jobs.daily_deposits,
+    "deposit_velocity_by_cohort": jobs.deposit_velocity_by_cohort,
     # activity
     "login_frequency": jobs.login_frequency,
     "account_devices": jobs.account_devices,

@@ -255,6 +255,13 @@ def top_at_risk_depositors(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.top_at_risk(scores, totals)
 
 
+def churn_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = inputs.feature_store(spark, data_dir)
+    scores = scoring.score_users(store, inputs.model_weights(spark, data_dir))
+    totals = deposits.user_deposit_totals(inputs.distinct_flat(spark, data_dir, with_any_slot=True))
+    return scoring.churn_risk_tiers(scores, store, totals)
+
+
 # -------------------------------------------------------------- churn analysis
 def churn_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_analysis.churn_by_country(inputs.feature_store(spark, data_dir))
@@ -318,6 +325,10 @@ def approx_deposit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return deposits.approx_deposit_quantiles(inputs.distinct_flat(spark, data_dir))
 
 
+def deposit_velocity_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deposits.deposit_velocity_by_cohort(inputs.distinct_flat(spark, data_dir))
+
+
 def daily_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     return deposits.daily_deposits(inputs.distinct_flat(spark, data_dir))
 

@@ -533,6 +533,41 @@ SELECT {_UTC_DAY} AS event_day, count(*) AS deposits,
 FROM flat WHERE fintech_event_name = 'deposit_money' GROUP BY 1"""
 
 
+DEPOSIT_VELOCITY_BY_COHORT_SQL = f"""WITH {DISTINCT_FLAT},
+dev AS (SELECT * FROM flat WHERE user_pseudo_id IS NOT NULL),
+coh AS (SELECT user_pseudo_id, min({_UTC_DAY}) AS cohort_date FROM dev GROUP BY 1),
+sizes AS (SELECT cohort_date, count(*) AS cohort_users FROM coh GROUP BY 1),
+lastday AS (SELECT max({_UTC_DAY}) AS d FROM dev),
+grid AS (SELECT cohort_date, cohort_users, unnest(range(0, (lastday.d - cohort_date) + 1)) AS day_offset
+         FROM sizes, lastday),
+dep AS (SELECT c.cohort_date, {_UTC_DAY} - c.cohort_date AS day_offset, dev.user_pseudo_id,
+               coalesce(deposit_amount_usd, 0) AS amt
+        FROM dev JOIN coh c USING (user_pseudo_id) WHERE fintech_event_name = 'deposit_money'),
+per AS (SELECT cohort_date, day_offset, count(DISTINCT user_pseudo_id) AS depositors, count(*) AS deposits,
+               sum(amt) AS amount FROM dep GROUP BY 1, 2),
+f AS (SELECT g.cohort_date, g.day_offset, g.cohort_users, coalesce(p.depositors, 0) AS depositors,
+             coalesce(p.deposits, 0) AS deposits, coalesce(p.amount, 0) AS amount
+      FROM grid g LEFT JOIN per p ON p.cohort_date = g.cohort_date AND p.day_offset = g.day_offset)
+SELECT cohort_date, CAST(day_offset AS INTEGER) AS day_offset, cohort_users, CAST(depositors AS BIGINT) AS depositors,
+       CAST(deposits AS BIGINT) AS deposits, CAST(amount AS BIGINT) AS amount,
+       CAST(sum(amount) OVER w AS BIGINT) AS cumulative_amount,
+       sum(amount) OVER w / cohort_users AS cumulative_amount_per_user
+FROM f WINDOW w AS (PARTITION BY cohort_date ORDER BY day_offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+CHURN_RISK_TIERS_SQL = f"""WITH {_SCORES},
+{flat_cte(None, None, distinct=True)},
+tot AS (SELECT user_pseudo_id, sum(coalesce(deposit_amount_usd, 0)) AS deposit_amount
+        FROM flat WHERE fintech_event_name = 'deposit_money' AND user_pseudo_id IS NOT NULL GROUP BY 1),
+r AS (SELECT s.churn_probability, fs.churned, coalesce(t.deposit_amount, 0) AS amount,
+             CASE WHEN s.churn_probability < 0.25 THEN 'low' WHEN s.churn_probability < 0.5 THEN 'medium'
+                  WHEN s.churn_probability < 0.75 THEN 'high' ELSE 'critical' END AS risk_tier
+      FROM scores s JOIN feature_store fs USING (user_pseudo_id) LEFT JOIN tot t USING (user_pseudo_id))
+SELECT risk_tier, count(*) AS devices, avg(churn_probability) AS mean_probability,
+       avg(CAST(churned AS DOUBLE)) AS observed_churn_rate, count(*) FILTER (WHERE amount > 0) AS depositors,
+       CAST(sum(amount) AS BIGINT) AS deposit_amount, sum(churn_probability * amount) AS expected_amount_at_risk
+FROM r GROUP BY 1"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL of its complete result."""
     return {
@@ -589,4 +624,6 @@ def reference_sql() -> dict[str, str]:
         "stream_daily_deposits": STREAM_DAILY_DEPOSITS_SQL,
         "daily_deposits": STREAM_DAILY_DEPOSITS_SQL,
         "user_activity": STREAM_USER_ACTIVITY_SQL,
+        "deposit_velocity_by_cohort": DEPOSIT_VELOCITY_BY_COHORT_SQL,
+        "churn_risk_tiers": CHURN_RISK_TIERS_SQL,
     }

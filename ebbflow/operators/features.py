@@ -88,6 +88,31 @@ def collect_bounds(
     return Bounds(end, end - label_window, end - lookback)
 
 
+def bounds_from_raw(
+    raw: DataFrame,
+    label_window: int = LABEL_WINDOW_MICROS,
+    lookback: int = LOOKBACK_MICROS,
+) -> Bounds:
+    """The same bounds as ``collect_bounds(flatten_events(raw))``, without
+    scanning the parameter lists of every row.
+
+    The latest timestamp among rows with a valid shard date needs only two
+    narrow columns. If an accepted row carries exactly that timestamp it is
+    E; the equality predicate reaches the Parquet scan, so only row groups
+    that can hold it are read to check. Only when every such row is rejected
+    does it fall back to the full computation.
+    """
+    from ebbflow.functions import is_valid_shard_date
+    from ebbflow.operators.flatten import flatten_events
+
+    top = raw.where(is_valid_shard_date("event_date")).agg(F.max(TS).alias("m")).first()["m"]
+    if top is None:
+        return Bounds(None, None, None)
+    if flatten_events(raw.where(F.col(TS) == F.lit(top))).limit(1).count() == 0:
+        return collect_bounds(flatten_events(raw), label_window, lookback)
+    return Bounds(top, top - label_window, top - lookback)
+
+
 def changed_users(flat: DataFrame, bounds: Bounds) -> DataFrame:
     """Devices with an event after L, with their latest event instant."""
     if bounds.empty:
@@ -222,10 +247,16 @@ def features_as_of(
     lookback: int = LOOKBACK_MICROS,
     incremental: bool = False,
     restrict_first: bool = False,
+    bounds: Bounds | None = None,
 ) -> DataFrame:
-    """Feature snapshot computed as it would have been at ``as_of``."""
+    """Feature snapshot computed as it would have been at ``as_of``.
+
+    ``bounds`` may be given when already known (see ``bounds_from_raw``);
+    they must then be the bounds of the events visible at ``as_of``.
+    """
     visible = hide_after(flat, as_of)
-    bounds = collect_bounds(visible, label_window, lookback)
+    if bounds is None:
+        bounds = collect_bounds(visible, label_window, lookback)
     return user_features(visible, bounds, incremental=incremental, restrict_first=restrict_first)
 
 

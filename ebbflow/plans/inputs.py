@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbflow import schemas
+from ebbflow.operators import features
 from ebbflow.operators.flatten import any_slot_amount, distinct_flat_events, flatten_events
 from ebbflow.sources.export import read_raw_events, read_table
 
@@ -27,6 +28,19 @@ def flat_events(
     return flatten_events(read_raw_events(spark, data_dir, start, end))
 
 
+def flat_events_and_bounds(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: int | None = None,
+    label_window: int = features.LABEL_WINDOW_MICROS,
+    lookback: int = features.LOOKBACK_MICROS,
+) -> tuple[DataFrame, features.Bounds]:
+    """Flat events of the default range visible at ``as_of`` and their
+    bounds, found without a full pass over the parameter lists."""
+    raw = features.hide_after(read_raw_events(spark, data_dir, DEFAULT_START, DEFAULT_END), as_of)
+    return flatten_events(raw), features.bounds_from_raw(raw, label_window, lookback)
+
+
 def all_flat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_events(read_raw_events(spark, data_dir))
 

@@ -128,37 +128,42 @@ def time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changed_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    flat = inputs.flat_events(spark, data_dir)
-    return features.changed_users(flat, features.collect_bounds(flat))
+    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir)
+    return features.changed_users(flat, bounds)
 
 
 def primary_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    flat = inputs.flat_events(spark, data_dir)
-    return features.primary_country(flat, features.collect_bounds(flat).cutoff)
+    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir)
+    return features.primary_country(flat, bounds.cutoff)
 
 
 def full_feature_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Features and labels of every device with history; written as a new
     feature-store snapshot."""
-    snapshot = features.features_as_of(inputs.flat_events(spark, data_dir))
+    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir)
+    snapshot = features.user_features(flat, bounds)
     return _write_and_read(spark, snapshot, "feature_store", root=root)
 
 
 def full_feature_snapshot_6h(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.features_as_of(inputs.flat_events(spark, data_dir), label_window=SIX_HOURS)
+    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir, label_window=SIX_HOURS)
+    return features.user_features(flat, bounds)
 
 
 def user_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.features_as_of(inputs.flat_events(spark, data_dir), incremental=True, restrict_first=True)
+    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir)
+    return features.user_features(flat, bounds, incremental=True, restrict_first=True)
 
 
 def features_as_of(spark: SparkSession, data_dir: str, as_of: int = 1_609_804_800_000_000) -> DataFrame:
-    return features.features_as_of(inputs.flat_events(spark, data_dir), as_of=as_of)
+    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir, as_of=as_of)
+    return features.user_features(flat, bounds)
 
 
 # ----------------------------------------------------------------------- store
 def _refreshed(spark: SparkSession, data_dir: str) -> DataFrame:
-    delta = features.features_as_of(inputs.flat_events(spark, data_dir), incremental=True, restrict_first=True)
+    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir)
+    delta = features.user_features(flat, bounds, incremental=True, restrict_first=True)
     return store_ops.upsert(inputs.feature_store(spark, data_dir), delta)
 
 

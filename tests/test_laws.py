@@ -81,3 +81,23 @@ def test_incremental_strategies_agree(spark, data_root, scale):
     fused = features.features_as_of(flat, incremental=True)
     restricted = features.features_as_of(flat, incremental=True, restrict_first=True)
     assert _rows(fused) == _rows(restricted)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_bounds_from_raw_equal_bounds_of_flat_events(spark, data_root, scale):
+    raw = inputs.raw_events(spark, f"{data_root}/{scale}", "20210101", "20210107")
+    assert features.bounds_from_raw(raw) == features.collect_bounds(flatten_events(raw))
+
+
+def test_bounds_skip_a_rejected_latest_row(spark):
+    from tests.rows import param
+
+    rows = golden_rows() + [
+        # Made-up latest row with a repeated read key: rejected, so not E.
+        raw_row("u9", micros(8, 12), "page_view", params=[param("ga_session_id", i=1), param("ga_session_id", i=2)]),
+        raw_row("u9", micros(8, 13), "page_view", event_date="20210132"),
+    ]
+    raw = raw_frame(spark, rows)
+    got = features.bounds_from_raw(raw)
+    assert got == features.collect_bounds(flatten_events(raw))
+    assert got.end == micros(8, 0)

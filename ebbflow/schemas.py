@@ -74,6 +74,24 @@ FLAT_EVENTS = T.StructType(
 
 FLAT_COLUMNS = [f.name for f in FLAT_EVENTS.fields]
 
+SESSIONS = T.StructType(
+    [
+        T.StructField("user_pseudo_id", T.StringType()),
+        T.StructField("ga_session_id", T.LongType()),
+        T.StructField("session_start", T.TimestampType()),
+        T.StructField("session_end", T.TimestampType()),
+        T.StructField("total_engagement_ms", T.LongType()),
+        T.StructField("unique_event_types", T.LongType()),
+        T.StructField("total_events", T.LongType()),
+        T.StructField("landing_page", T.StringType()),
+        T.StructField("first_touch_source", T.StringType()),
+        T.StructField("first_touch_medium", T.StringType()),
+        T.StructField("had_deposit", T.BooleanType()),
+        T.StructField("is_bounce", T.BooleanType()),
+        T.StructField("session_duration_seconds", T.LongType()),
+    ]
+)
+
 FEATURE_STORE = T.StructType(
     [
         T.StructField("user_pseudo_id", T.StringType()),

@@ -1,0 +1,98 @@
+"""Keyed tables maintained by streams: upsert by appending, merge on read.
+
+Plain Parquet has no MERGE, and rewriting a whole keyed table for every
+micro-batch costs O(table) per batch. A keyed table here is instead
+
+* a *base* snapshot -- the table as of some batch, and
+* *change* snapshots -- for every later batch, the full new rows of the keys
+  that batch touched, tagged with the batch id.
+
+An upsert writes only the batch's rows (O(batch)); replaying a batch whose
+tag is committed does nothing, which makes ``foreachBatch`` sinks exactly
+once. Reading keeps, per key (NULL a value like any other), the row of the
+latest batch. Every ``compact_every`` batches the current rows are written as
+a new base, so reads never combine more than that many change sets.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ebbflow.sources.tables import SnapshotTable
+
+_SEQ = "_batch"
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, root: str, name: str, keys: list[str], compact_every: int = 20):
+        self.spark = spark
+        self.keys = list(keys)
+        self.compact_every = compact_every
+        self.changes = SnapshotTable(spark, root, f"{name}/changes")
+        self.bases = SnapshotTable(spark, root, f"{name}/base")
+
+    @staticmethod
+    def _tag(batch_id: int) -> str:
+        return f"batch-{batch_id:012d}"
+
+    def _base(self) -> tuple[str | None, int]:
+        commits = self.bases.commits()
+        if not commits:
+            return None, -1
+        _, path, tag = commits[-1]
+        return path, int(tag.split("-", 1)[1])
+
+    def seed(self, rows: DataFrame) -> None:
+        """Start the table from existing rows (a base covering no batch yet)."""
+        if self.bases.commits() or self.changes.commits():
+            return
+        self.bases.write(rows.withColumn(_SEQ, F.lit(-1).cast("long")), tag="upto--1")
+
+    def _change_paths(self, after: int) -> list[tuple[int, str]]:
+        out = {}
+        for _, path, tag in self.changes.commits():
+            seq = int(tag.split("-", 1)[1])
+            if seq > after:
+                out[seq] = path
+        return sorted(out.items())
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Record the new full rows of the keys in ``rows`` as of ``batch_id``."""
+        tag = self._tag(batch_id)
+        if tag in self.changes.committed_tags():
+            return
+        self.changes.write(rows.withColumn(_SEQ, F.lit(batch_id).cast("long")), tag=tag)
+        _, base_seq = self._base()
+        if len(self._change_paths(base_seq)) >= self.compact_every:
+            self.compact()
+
+    def _current(self, with_seq: bool) -> DataFrame | None:
+        base_path, base_seq = self._base()
+        parts = []
+        if base_path is not None:
+            parts.append(self.spark.read.parquet(base_path))
+        parts += [self.spark.read.parquet(p) for _, p in self._change_paths(base_seq)]
+        if not parts:
+            return None
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        value_cols = [c for c in union.columns if c not in self.keys and c != _SEQ]
+        latest = union.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*value_cols, _SEQ), F.col(_SEQ)).alias("__row")
+        )
+        out = latest.select(*self.keys, "__row.*")
+        return out if with_seq else out.drop(_SEQ)
+
+    def compact(self) -> None:
+        """Write the current rows as a new base (covering every change so far)."""
+        current = self._current(with_seq=True)
+        if current is None:
+            return
+        last = max(seq for seq, _ in self._change_paths(-1))
+        self.bases.write(current, tag=f"upto-{last}")
+
+    def read(self) -> DataFrame | None:
+        """Current rows, one per key; None before the first upsert."""
+        return self._current(with_seq=False)

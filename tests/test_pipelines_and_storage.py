@@ -77,3 +77,20 @@ def test_flatten_job_writes_partitioned_table_and_quarantine(spark, data_root, w
     assert quarantine.columns == schemas.RAW_COLUMNS + ["reason"]
     expected = validate_raw_events(inputs.raw_events(spark, data_dir, "20210101", "20210107"))
     assert quarantine.exceptAll(expected).count() == 0 and expected.exceptAll(quarantine).count() == 0
+
+
+def test_keyed_table_upserts_replays_and_compacts(spark, warehouse):
+    from ebbflow.sources.keyed import KeyedTable
+
+    schema = "k string, s bigint, v bigint"
+    t = KeyedTable(spark, warehouse, "kt", ["k", "s"], compact_every=2)
+    assert t.read() is None
+    t.upsert(spark.createDataFrame([("a", 1, 1), (None, 1, 1), ("b", None, 1)], schema), 0)
+    t.upsert(spark.createDataFrame([("a", 1, 2), (None, 1, 2)], schema), 1)  # compacts here
+    t.upsert(spark.createDataFrame([("a", 1, 99)], schema), 1)  # replay of batch 1: ignored
+    t.upsert(spark.createDataFrame([("c", 3, 3), ("b", None, 3)], schema), 2)
+    got = sorted(map(tuple, t.read().collect()), key=repr)
+    assert got == sorted([("a", 1, 2), (None, 1, 2), ("b", None, 3), ("c", 3, 3)], key=repr)
+    assert len(t.bases.commits()) == 1
+    t.compact()
+    assert sorted(map(tuple, t.read().collect()), key=repr) == got

@@ -10,9 +10,7 @@ others return a lazy DataFrame for the caller to show, write or collect.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ebbflow import schemas
 from ebbflow.operators import (
     activity,
     churn_analysis,

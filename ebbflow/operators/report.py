@@ -41,3 +41,41 @@ def risk_factors(
         .otherwise(F.lit(not_significant))
         .alias("significance_status"),
     )
+
+
+def coefficient_drift(stored: DataFrame, refit: DataFrame) -> DataFrame:
+    """Change of every coefficient between two coefficient tables, with a
+    two-sided z-test on the difference: z = (refit - stored) /
+    sqrt(se_stored^2 + se_refit^2). Coefficients are matched on
+    (processed_input, category), NULL equal to NULL; a coefficient present in
+    only one table, or without standard errors, gets NULL z and p.
+
+    Both tables are model-sized (checked), so the normal tail probability is
+    evaluated on the driver.
+    """
+    import math
+
+    from ebbflow.operators.scoring import MAX_COEFFICIENT_ROWS
+
+    def rows(df):
+        out = df.limit(MAX_COEFFICIENT_ROWS + 1).collect()
+        if len(out) > MAX_COEFFICIENT_ROWS:
+            raise ValueError("coefficient table is larger than a model can be")
+        return {(r["processed_input"], r["category"]): (r["weight"], r["standard_error"]) for r in out}
+
+    a, b = rows(stored), rows(refit)
+    out = []
+    for key in sorted(set(a) | set(b), key=repr):
+        wa, sa = a.get(key, (None, None))
+        wb, sb = b.get(key, (None, None))
+        diff = wb - wa if wa is not None and wb is not None else None
+        z = p = None
+        if diff is not None and sa is not None and sb is not None and (sa * sa + sb * sb) > 0:
+            z = diff / math.sqrt(sa * sa + sb * sb)
+            p = math.erfc(abs(z) / math.sqrt(2.0))
+        out.append((key[0], key[1], wa, wb, diff, z, p))
+    return stored.sparkSession.createDataFrame(
+        out,
+        "processed_input string, category string, stored_weight double, refit_weight double, "
+        "difference double, z_score double, p_value double",
+    )

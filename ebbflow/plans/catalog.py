@@ -47,6 +47,7 @@ JOBS: dict[str, Job] = {
     "train_churn_model": jobs.train_churn_model,
     "train_unweighted_churn_model": jobs.train_unweighted_churn_model,
     "model_roundtrip": jobs.model_roundtrip,
+    "coefficient_drift": jobs.coefficient_drift,
     "risk_factors_report": jobs.risk_factors_report,
     "end_to_end_churn_report": pipelines.end_to_end_churn_report,
     "score_users": jobs.score_users,
@@ -75,6 +76,7 @@ JOBS: dict[str, Job] = {
     "deposit_velocity_by_cohort": jobs.deposit_velocity_by_cohort,
     # activity
     "login_frequency": jobs.login_frequency,
+    "login_dormancy_signal": jobs.login_dormancy_signal,
     "account_devices": jobs.account_devices,
     "daily_active_users": jobs.daily_active_users,
     "approx_daily_active_users": jobs.approx_daily_active_users,

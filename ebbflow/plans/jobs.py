@@ -227,6 +227,13 @@ def model_roundtrip(spark: SparkSession, data_dir: str, name: str = "churn_model
     return coefficients
 
 
+def coefficient_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the balanced churn model on the stored snapshot and test each
+    coefficient against the stored coefficient table."""
+    fit = fit_churn(training.training_matrix(inputs.feature_store(spark, data_dir)))
+    return report.coefficient_drift(inputs.model_weights(spark, data_dir), fit.coefficients(spark))
+
+
 # ---------------------------------------------------------------------- report
 def risk_factors_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     factors = report.risk_factors(inputs.model_weights(spark, data_dir))
@@ -369,6 +376,10 @@ def sessions_per_user_histogram(spark: SparkSession, data_dir: str) -> DataFrame
     return activity.sessions_per_user_histogram(inputs.all_flat_events(spark, data_dir))
 
 
+def login_dormancy_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.login_dormancy_signal(inputs.distinct_flat(spark, data_dir))
+
+
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.user_activity(inputs.all_flat_events(spark, data_dir))
 

@@ -568,6 +568,23 @@ SELECT risk_tier, count(*) AS devices, avg(churn_probability) AS mean_probabilit
 FROM r GROUP BY 1"""
 
 
+LOGIN_DORMANCY_SIGNAL_SQL = f"""WITH {DISTINCT_FLAT},
+l AS (SELECT user_pseudo_id, CAST(date_trunc('week', {_UTC_DAY}) AS DATE) AS wk FROM flat
+      WHERE user_pseudo_id IS NOT NULL AND event_name = 'login'),
+lw AS (SELECT max(wk) AS last_week FROM l),
+p AS (SELECT user_pseudo_id, min(wk) AS first_login_week,
+             count(*) FILTER (WHERE wk < last_week) AS prior_logins,
+             count(*) FILTER (WHERE wk = last_week) AS latest_week_logins,
+             CAST((max(last_week) - min(wk)) / 7 AS INTEGER) AS prior_weeks
+      FROM l, lw GROUP BY 1)
+SELECT user_pseudo_id, first_login_week, prior_weeks,
+       CASE WHEN prior_weeks > 0 THEN prior_logins / prior_weeks END AS usual_weekly_logins,
+       latest_week_logins,
+       CASE WHEN prior_weeks > 0 AND prior_logins > 0
+            THEN 1 - latest_week_logins / (prior_logins / prior_weeks) END AS login_drop
+FROM p"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL of its complete result."""
     return {
@@ -626,4 +643,5 @@ def reference_sql() -> dict[str, str]:
         "user_activity": STREAM_USER_ACTIVITY_SQL,
         "deposit_velocity_by_cohort": DEPOSIT_VELOCITY_BY_COHORT_SQL,
         "churn_risk_tiers": CHURN_RISK_TIERS_SQL,
+        "login_dormancy_signal": LOGIN_DORMANCY_SIGNAL_SQL,
     }

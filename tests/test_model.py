@@ -123,3 +123,26 @@ def test_significance_labels_at_the_edges(spark):
     assert out["d"].feature_category == "lvl" and out["a"].feature_category == "Numeric"
     assert out["d"].odds_ratio == round(math.exp(1.0), 4)
     assert out["d"].percentage_impact_on_churn == round((math.exp(1.0) - 1) * 100, 2)
+
+
+def test_coefficient_drift_against_hand_computed_z(spark, data_root):
+    from ebbflow.operators.report import coefficient_drift
+
+    data_dir = f"{data_root}/sf0.01"
+    stored = inputs.model_weights(spark, data_dir)
+    fit = model.train_churn_model(training.training_matrix(inputs.feature_store(spark, data_dir)))
+    refit = fit.coefficients(spark)
+    got = {(r.processed_input, r.category): r for r in coefficient_drift(stored, refit).collect()}
+    a = {(r.processed_input, r.category): r for r in stored.collect()}
+    b = {(r.processed_input, r.category): r for r in refit.collect()}
+    assert set(got) == set(a) | set(b)
+    for key, r in got.items():
+        if key in a and key in b and a[key].standard_error is not None and b[key].standard_error is not None:
+            z = (b[key].weight - a[key].weight) / math.hypot(a[key].standard_error, b[key].standard_error)
+            assert r.z_score == pytest.approx(z)
+            assert r.p_value == pytest.approx(math.erfc(abs(z) / math.sqrt(2)))
+        else:
+            assert r.z_score is None and r.p_value is None
+    # The stored baseline has no standard error; a level absent from the stored table has no stored weight.
+    assert got[("primary_country", "United States")].z_score is None
+    assert got[("primary_country", "Philippines")].stored_weight is None

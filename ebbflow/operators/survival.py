@@ -91,11 +91,18 @@ def fit_hazard_model(store: DataFrame, **kwargs) -> LogisticFit:
     device's first events, so nothing observed after a period starts enters
     that period's row. Rows are unweighted: each is one device-day at risk.
     """
-    countries = store.select(KEY, F.coalesce(F.col("primary_country"), F.lit("Unknown")).alias("primary_country"))
-    rows = person_periods(store).join(countries, KEY).select(
-        F.col("event").cast("long").alias("event"),
-        F.col("period").cast("double").alias("period"),
-        F.log(F.col("period")).alias("log_period"),
+    # The country rides along the explode: no join back to the store.
+    t = store.select(
+        F.coalesce(F.col("primary_country"), F.lit("Unknown")).alias("primary_country"),
+        "churned",
+        duration().alias("T"),
+    )
+    rows = t.select(
+        "primary_country", "churned", "T", F.explode(F.sequence(F.lit(1), F.col("T"))).alias("p")
+    ).select(
+        F.when((F.col("churned") == 1) & (F.col("p") == F.col("T")), 1).otherwise(0).cast("long").alias("event"),
+        F.col("p").cast("double").alias("period"),
+        F.log(F.col("p")).alias("log_period"),
         "primary_country",
     )
     return fit_logistic(

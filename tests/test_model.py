@@ -146,3 +146,15 @@ def test_coefficient_drift_against_hand_computed_z(spark, data_root):
     # The stored baseline has no standard error; a level absent from the stored table has no stored weight.
     assert got[("primary_country", "United States")].z_score is None
     assert got[("primary_country", "Philippines")].stored_weight is None
+
+
+def test_hazard_model_fits_person_periods(spark, data_root):
+    from ebbflow.operators import survival
+
+    store = inputs.feature_store(spark, f"{data_root}/sf0.01")
+    fit = survival.fit_hazard_model(store)
+    names = {r[0] for r in fit.rows}
+    assert {None, "period", "log_period", "primary_country"} <= names
+    # Unweighted fit on one row per device-day at risk.
+    assert fit.n_rows == survival.person_periods(store).count()
+    assert not fit.balanced

@@ -37,30 +37,32 @@ class KeyedTable:
         return f"batch-{batch_id:012d}"
 
     def _base(self) -> tuple[str | None, int]:
-        commits = self.bases.commits()
-        if not commits:
+        latest = self.bases.latest_commit()
+        if latest is None:
             return None, -1
-        _, path, tag = commits[-1]
+        _, path, tag = latest
         return path, int(tag.split("-", 1)[1])
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from existing rows (a base covering no batch yet)."""
-        if self.bases.commits() or self.changes.commits():
+        if self.bases.current_path() is not None or self.changes.current_path() is not None:
             return
         self.bases.write(rows.withColumn(_SEQ, F.lit(-1).cast("long")), tag="upto--1")
 
     def _change_paths(self, after: int) -> list[tuple[int, str]]:
+        """Change sets of batches after ``after`` (at most ``compact_every``
+        of them once compaction runs); filtered on the cluster by tag, whose
+        zero-padded batch ids sort like the numbers."""
+        since = F.col("tag") > F.lit(self._tag(after)) if after >= 0 else F.lit(True)
         out = {}
-        for _, path, tag in self.changes.commits():
-            seq = int(tag.split("-", 1)[1])
-            if seq > after:
-                out[seq] = path
+        for _, path, tag in self.changes.commits(since):
+            out[int(tag.split("-", 1)[1])] = path
         return sorted(out.items())
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Record the new full rows of the keys in ``rows`` as of ``batch_id``."""
         tag = self._tag(batch_id)
-        if tag in self.changes.committed_tags():
+        if self.changes.has_tag(tag):
             return
         self.changes.write(rows.withColumn(_SEQ, F.lit(batch_id).cast("long")), tag=tag)
         _, base_seq = self._base()
@@ -90,8 +92,11 @@ class KeyedTable:
         current = self._current(with_seq=True)
         if current is None:
             return
-        last = max(seq for seq, _ in self._change_paths(-1))
-        self.bases.write(current, tag=f"upto-{last}")
+        _, base_seq = self._base()
+        changes = self._change_paths(base_seq)
+        if not changes:
+            return
+        self.bases.write(current, tag=f"upto-{changes[-1][0]}")
 
     def read(self) -> DataFrame | None:
         """Current rows, one per key; None before the first upsert."""

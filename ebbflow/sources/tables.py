@@ -20,6 +20,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType(
@@ -66,26 +67,52 @@ class SnapshotTable:
         self.log_path = f"{self.path}/_commits"
 
     # -------------------------------------------------------------- commits
-    def commits(self) -> list[tuple[int, str, str | None]]:
-        """All commits, oldest first, as (committed_ns, snapshot path, tag)."""
+    def _log(self) -> DataFrame | None:
         try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.log_path).collect()
+            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.log_path)
         except Exception as exc:  # an absent log means an empty table history
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
+                return None
             raise
-        return sorted((r.committed_ns, r.snapshot, r.tag) for r in rows)
+
+    def _latest(self, condition=None) -> tuple[int, str, str | None] | None:
+        """The latest commit (optionally among those matching ``condition``),
+        found on the cluster: only one commit row reaches the driver."""
+        log = self._log()
+        if log is None:
+            return None
+        if condition is not None:
+            log = log.where(condition)
+        rows = log.orderBy(F.desc("committed_ns")).limit(1).collect()
+        return (rows[0].committed_ns, rows[0].snapshot, rows[0].tag) if rows else None
+
+    def commits(self, condition=None) -> list[tuple[int, str, str | None]]:
+        """Commits, oldest first, as (committed_ns, snapshot path, tag);
+        ``condition`` filters them on the cluster before they are collected."""
+        log = self._log()
+        if log is None:
+            return []
+        if condition is not None:
+            log = log.where(condition)
+        return sorted((r.committed_ns, r.snapshot, r.tag) for r in log.collect())
+
+    def latest_commit(self) -> tuple[int, str, str | None] | None:
+        """The current snapshot's commit as (committed_ns, path, tag)."""
+        return self._latest()
 
     def current_path(self) -> str | None:
-        commits = self.commits()
-        return commits[-1][1] if commits else None
+        latest = self._latest()
+        return latest[1] if latest else None
+
+    def has_tag(self, tag: str) -> bool:
+        return self._latest(F.col("tag") == F.lit(tag)) is not None
 
     def committed_tags(self) -> set[str]:
         return {tag for _, _, tag in self.commits() if tag is not None}
 
     def path_for_tag(self, tag: str) -> str | None:
-        found = [snap for _, snap, t in self.commits() if t == tag]
-        return found[-1] if found else None
+        latest = self._latest(F.col("tag") == F.lit(tag))
+        return latest[1] if latest else None
 
     # ---------------------------------------------------------------- write
     def write(

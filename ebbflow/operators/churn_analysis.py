@@ -1,7 +1,8 @@
 """Churn rates of the stored snapshot by country, recency and feature bucket.
 
-Lift compares a group's churn rate with the whole store's; the store-wide
-rate is a one-row aggregate broadcast to the grouped counts.
+Lift compares a group's churn rate with the whole store's (NULL when nobody
+in the store churned); the store-wide rate is a one-row aggregate broadcast
+to the grouped counts.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def _with_lift(store: DataFrame, grouped: DataFrame) -> DataFrame:
     return (
         _rates(grouped)
         .crossJoin(F.broadcast(overall))
-        .withColumn("lift", F.col("churn_rate") / F.col("__overall"))
+        .withColumn("lift", F.try_divide(F.col("churn_rate"), F.col("__overall")))
         .drop("__overall")
     )
 

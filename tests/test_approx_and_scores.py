@@ -102,3 +102,21 @@ def test_holdout_calibration_by_brute_force(spark, data_dir):
         assert got[b].n == r.n
         assert got[b].mean_probability == pytest.approx(r.mp)
         assert got[b].observed_rate == pytest.approx(r.obs)
+
+
+def test_log_loss_with_certain_predictions(spark):
+    from ebbflow.operators.scoring import evaluate_scores
+
+    # Made-up scores: a certain right answer costs 0, a certain wrong one infinity.
+    right = spark.createDataFrame([(1, 1.0), (0, 0.0), (1, 0.5)], "is_churned long, churn_probability double")
+    got = evaluate_scores(right).first()
+    assert got.log_loss == pytest.approx(math.log(2) / 3)
+    wrong = spark.createDataFrame([(0, 1.0), (1, 0.5)], "is_churned long, churn_probability double")
+    assert math.isinf(evaluate_scores(wrong).first().log_loss)
+
+
+def test_lift_is_null_when_nobody_churned(spark):
+    from ebbflow.operators.churn_analysis import churn_by_recency
+
+    store = spark.createDataFrame([(1, 0), (2, 0)], "days_since_last_visit long, churned long")
+    assert [r.lift for r in churn_by_recency(store).collect()] == [None, None]

@@ -28,7 +28,7 @@ def _counts():
 
 def _with_lift(store: DataFrame, grouped: DataFrame) -> DataFrame:
     overall = store.agg(
-        (F.count(F.when(F.col("churned") == 1, 1)) / F.count(F.lit(1))).alias("__overall")
+        F.try_divide(F.count(F.when(F.col("churned") == 1, 1)), F.count(F.lit(1))).alias("__overall")
     )
     return (
         _rates(grouped)

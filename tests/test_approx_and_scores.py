@@ -120,3 +120,12 @@ def test_lift_is_null_when_nobody_churned(spark):
 
     store = spark.createDataFrame([(1, 0), (2, 0)], "days_since_last_visit long, churned long")
     assert [r.lift for r in churn_by_recency(store).collect()] == [None, None]
+
+
+def test_churn_reports_on_an_empty_store(spark):
+    from ebbflow.operators.churn_analysis import churn_by_bucket, churn_by_recency
+    from ebbflow.schemas import FEATURE_STORE
+
+    empty = spark.createDataFrame([], FEATURE_STORE)
+    assert churn_by_recency(empty).count() == 0
+    assert churn_by_bucket(empty).count() == 0

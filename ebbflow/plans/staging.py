@@ -34,8 +34,9 @@ def publish_flat_events(spark: SparkSession, raw: DataFrame, root: str, tag: str
 
 
 def read_flat_events(spark: SparkSession, path: str) -> DataFrame:
-    """The flat events of a published flat-table path."""
-    df = read_or_empty(spark, path)
+    """The flat events of a published flat-table path (read with the declared
+    schema, so an empty table reads as empty rather than failing)."""
+    df = read_or_empty(spark, path, schemas.FLAT_EVENTS)
     if df is None:
         return spark.createDataFrame([], schemas.FLAT_EVENTS)
     return df.select(*schemas.FLAT_COLUMNS)
@@ -52,11 +53,12 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*schemas.RAW_COLUMNS, "reason")
 
 
-def read_or_empty(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_empty(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """Read a Parquet folder, or None when the write produced no such folder
     (no row fell into that partition)."""
     try:
-        return spark.read.parquet(path)
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None

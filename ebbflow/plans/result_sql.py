@@ -585,7 +585,7 @@ SELECT user_pseudo_id, first_login_week, prior_weeks,
 FROM p"""
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL of its complete result."""
     return {
         "flatten_events": FLATTEN_EVENTS_SQL,

@@ -7,7 +7,7 @@ import pytest
 
 from ebbflow.plans import catalog, inputs
 from tests.compare import duckdb_over
-from ebbflow.plans.reference_sql import ALL_SHARD_SESSIONS_SQL, DAILY_ACTIVE_USERS_SQL, DISTINCT_FLAT
+from ebbflow.plans.result_sql import ALL_SHARD_SESSIONS_SQL, DAILY_ACTIVE_USERS_SQL, DISTINCT_FLAT
 
 
 @pytest.fixture(scope="module")

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from ebbflow.plans.catalog import JOBS
-from ebbflow.plans.reference_sql import reference_sql
+from ebbflow.plans.result_sql import result_sql
 from tests.compare import assert_same_rows
 from tests.rows import micros, raw_frame, raw_row
 
@@ -52,7 +52,7 @@ def skewed_export(spark):
 )
 def test_hot_device_results_are_exact(spark, skewed_export, name):
     df = JOBS[name](spark, skewed_export)
-    expected = duckdb_over_raw(skewed_export).sql(reference_sql()[name])
+    expected = duckdb_over_raw(skewed_export).sql(result_sql()[name])
     assert_same_rows(df.collect(), expected.fetchall(), df.columns)
 
 

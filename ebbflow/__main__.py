@@ -20,6 +20,7 @@ from ebbflow.plans.catalog import JOBS
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and show or write its result."""
     parser = argparse.ArgumentParser(prog="ebbflow", description=__doc__)
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir")

@@ -39,11 +39,13 @@ def _with_lift(store: DataFrame, grouped: DataFrame) -> DataFrame:
 
 
 def churn_by_country(store: DataFrame) -> DataFrame:
+    """Churn rate per primary country, NULL shown as 'Unknown'."""
     country = F.coalesce(F.col("primary_country"), F.lit("Unknown")).alias("primary_country")
     return _rates(store.groupBy(country).agg(*_counts()))
 
 
 def churn_by_recency(store: DataFrame) -> DataFrame:
+    """Churn rate and lift per number of days since the last visit."""
     return _with_lift(store, store.groupBy("days_since_last_visit").agg(*_counts()))
 
 

@@ -21,6 +21,7 @@ ONBOARDING_STAGES = ["view_yield_rates", "initiate_crypto_buy", "start_kyc_verif
 
 
 def deposit_events(flat: DataFrame) -> DataFrame:
+    """Events whose product name is a deposit (raw name exactly 'purchase')."""
     return flat.where(F.col("fintech_event_name") == DEPOSIT)
 
 

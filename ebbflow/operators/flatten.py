@@ -44,6 +44,7 @@ def rejection_reason(keys: tuple[str, ...] = READ_KEYS) -> Column:
 
 
 def with_rejection_reason(raw: DataFrame) -> DataFrame:
+    """Raw rows with their rejection ``reason`` column (NULL when readable)."""
     return raw.withColumn("reason", rejection_reason())
 
 

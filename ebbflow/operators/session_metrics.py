@@ -27,6 +27,7 @@ def daily_session_metrics(sessions: DataFrame) -> DataFrame:
 
 
 def session_metrics_by_source(sessions: DataFrame) -> DataFrame:
+    """Bounce, deposit and duration metrics per first-touch source and medium."""
     bounced, rate = _bounce_rate()
     return sessions.groupBy("first_touch_source", "first_touch_medium").agg(
         F.count(F.lit(1)).alias("sessions"),
@@ -38,6 +39,7 @@ def session_metrics_by_source(sessions: DataFrame) -> DataFrame:
 
 
 def landing_page_bounce_rates(sessions: DataFrame) -> DataFrame:
+    """Sessions and bounce rate per exact landing-page URL (NULL a page of its own)."""
     bounced, rate = _bounce_rate()
     return sessions.groupBy("landing_page").agg(
         F.count(F.lit(1)).alias("sessions"),
@@ -47,6 +49,7 @@ def landing_page_bounce_rates(sessions: DataFrame) -> DataFrame:
 
 
 def approx_session_duration_quantiles(sessions: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Session count and approximate 50th/90th/99th percentile durations."""
     q = F.percentile_approx("session_duration_seconds", [0.5, 0.9, 0.99], accuracy)
     return sessions.agg(F.count(F.lit(1)).alias("sessions"), q.alias("q")).select(
         "sessions",

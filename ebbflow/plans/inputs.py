@@ -19,12 +19,14 @@ DEFAULT_END = "20210107"
 
 
 def raw_events(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Raw export rows of a shard range (all shards when unbounded)."""
     return read_raw_events(spark, data_dir, start, end)
 
 
 def flat_events(
     spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> DataFrame:
+    """Flat events of a shard range, by default 1-7 January 2021."""
     return flatten_events(read_raw_events(spark, data_dir, start, end))
 
 
@@ -42,17 +44,21 @@ def flat_events_and_bounds(
 
 
 def all_flat_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat events of every shard."""
     return flatten_events(read_raw_events(spark, data_dir))
 
 
 def distinct_flat(spark: SparkSession, data_dir: str, with_any_slot: bool = False) -> DataFrame:
+    """Flat events of every shard with repeated deliveries counted once."""
     extra = {"deposit_amount_any_slot": any_slot_amount()} if with_any_slot else None
     return distinct_flat_events(read_raw_events(spark, data_dir), extra=extra)
 
 
 def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported feature-store snapshot."""
     return read_table(spark, data_dir, "feature_store", schemas.FEATURE_STORE)
 
 
 def model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported coefficient table."""
     return read_table(spark, data_dir, "model_weights", schemas.COEFFICIENTS)

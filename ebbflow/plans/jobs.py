@@ -74,10 +74,12 @@ def dedupe_raw_events(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def shard_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, date validity, late rows and device-less rows per daily shard string."""
     return activity.shard_profile(inputs.raw_events(spark, data_dir))
 
 
 def param_slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which parameter keys occur and in which value slot, to catch values slot-exact reads lose."""
     return activity.param_slot_profile(inputs.raw_events(spark, data_dir))
 
 
@@ -93,44 +95,54 @@ def _all_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, bounce rate, deposit sessions and mean duration per UTC day of session start."""
     return session_metrics.daily_session_metrics(_all_sessions(spark, data_dir))
 
 
 def session_metrics_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounce, deposit and duration metrics of sessions per first-touch source and medium."""
     return session_metrics.session_metrics_by_source(_all_sessions(spark, data_dir))
 
 
 def landing_page_bounce_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and bounce rate per exact landing-page URL."""
     return session_metrics.landing_page_bounce_rates(_all_sessions(spark, data_dir))
 
 
 def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile session duration."""
     return session_metrics.approx_session_duration_quantiles(_all_sessions(spark, data_dir))
 
 
 def approx_top_landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing pages that start at least one percent of all sessions."""
     return session_metrics.approx_top_landing_pages(_all_sessions(spark, data_dir))
 
 
 def dormancy_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, longest and latest gap in hours between a device's consecutive session starts."""
     return session_metrics.dormancy_gaps(_all_sessions(spark, data_dir))
 
 
 def deposits_by_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposit rate of sessions (repeats counted once) per first-touch source and medium."""
     return deposits.deposits_by_first_touch(sessionize(inputs.distinct_flat(spark, data_dir)))
 
 
 # -------------------------------------------------------------------- features
 def time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End of data, feature cutoff and incremental lookback of a feature run."""
     return features.time_bounds(inputs.flat_events(spark, data_dir))
 
 
 def changed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices active after the lookback boundary, whose stored features a refresh recomputes."""
     flat, bounds = inputs.flat_events_and_bounds(spark, data_dir)
     return features.changed_users(flat, bounds)
 
 
 def primary_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's most frequent country up to the feature cutoff (ties to the smallest name)."""
     flat, bounds = inputs.flat_events_and_bounds(spark, data_dir)
     return features.primary_country(flat, bounds.cutoff)
 
@@ -144,16 +156,19 @@ def full_feature_snapshot(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def full_feature_snapshot_6h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full snapshot with a six-hour label window, for data whose devices rarely fall silent for two days."""
     flat, bounds = inputs.flat_events_and_bounds(spark, data_dir, label_window=SIX_HOURS)
     return features.user_features(flat, bounds)
 
 
 def user_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features recomputed only for devices active in the last 24 hours of the data."""
     flat, bounds = inputs.flat_events_and_bounds(spark, data_dir)
     return features.user_features(flat, bounds, incremental=True, restrict_first=True)
 
 
 def features_as_of(spark: SparkSession, data_dir: str, as_of: int = 1_609_804_800_000_000) -> DataFrame:
+    """The full snapshot as it would have been computed at ``as_of`` (later events hidden)."""
     flat, bounds = inputs.flat_events_and_bounds(spark, data_dir, as_of=as_of)
     return features.user_features(flat, bounds)
 
@@ -172,32 +187,39 @@ def refresh_feature_store(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def store_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many devices a refresh inserts, changes or leaves as they were."""
     return store_ops.store_change_summary(inputs.feature_store(spark, data_dir), _refreshed(spark, data_dir))
 
 
 def validate_feature_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stored rows breaking the store's invariants, written to a quarantine table."""
     failing = store_ops.validate_feature_store(inputs.feature_store(spark, data_dir))
     return _write_and_read(spark, failing, "quarantine/feature_store", root=root)
 
 
 def feature_store_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULLs, range and mean of every numeric store column."""
     return store_ops.feature_store_profile(inputs.feature_store(spark, data_dir))
 
 
 # -------------------------------------------------------------------- training
 def split_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored device's fingerprint bucket and its training or holdout split."""
     return training.split_assignment(inputs.feature_store(spark, data_dir))
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed training rows (label and covariates) of the training split."""
     return training.training_matrix(inputs.feature_store(spark, data_dir))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class row counts and balancing weights of the training rows (fails on one class)."""
     return training.class_weights(training.training_matrix(inputs.feature_store(spark, data_dir)))
 
 
 def country_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country levels of the training rows with counts and the dummy-coding baseline."""
     return training.country_levels(training.training_matrix(inputs.feature_store(spark, data_dir)))
 
 
@@ -217,6 +239,7 @@ def train_churn_model(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def train_unweighted_churn_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The churn model without class balancing, saved as ``churn_model_unweighted``."""
     return _train_and_save(spark, inputs.feature_store(spark, data_dir), "churn_model_unweighted", False, root)
 
 
@@ -236,12 +259,14 @@ def coefficient_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------- report
 def risk_factors_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Odds ratios, percentage effects and significance labels, published as a view."""
     factors = report.risk_factors(inputs.model_weights(spark, data_dir))
     return publish_view(spark, factors, RISK_VIEW, root=root)
 
 
 # --------------------------------------------------------------------- scoring
 def score_users(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Churn probability of every stored device under the stored coefficients, written as a table."""
     scores = scoring.score_users(inputs.feature_store(spark, data_dir), inputs.model_weights(spark, data_dir))
     return _write_and_read(spark, scores, "scores", root=root)
 
@@ -252,20 +277,24 @@ def _holdout_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, log loss and AUC of the stored coefficients on the holdout devices."""
     return scoring.evaluate_scores(_holdout_scored(spark, data_dir))
 
 
 def holdout_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed churn per probability band on the holdout devices."""
     return scoring.calibration_bands(_holdout_scored(spark, data_dir))
 
 
 def top_at_risk_depositors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 devices with the most deposit value at risk (probability x deposits)."""
     scores = scoring.score_users(inputs.feature_store(spark, data_dir), inputs.model_weights(spark, data_dir))
     totals = deposits.user_deposit_totals(inputs.distinct_flat(spark, data_dir, with_any_slot=True))
     return scoring.top_at_risk(scores, totals)
 
 
 def churn_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices, observed churn and deposit value at risk per predicted-risk tier."""
     store = inputs.feature_store(spark, data_dir)
     scores = scoring.score_users(store, inputs.model_weights(spark, data_dir))
     totals = deposits.user_deposit_totals(inputs.distinct_flat(spark, data_dir, with_any_slot=True))
@@ -274,27 +303,33 @@ def churn_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------- churn analysis
 def churn_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per primary country of the stored snapshot."""
     return churn_analysis.churn_by_country(inputs.feature_store(spark, data_dir))
 
 
 def churn_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and lift per number of days since the last visit."""
     return churn_analysis.churn_by_recency(inputs.feature_store(spark, data_dir))
 
 
 def churn_by_bucket(spark: SparkSession, data_dir: str, feature: str = "sessions_per_day") -> DataFrame:
+    """Churn rate and lift per value range of one stored feature."""
     return churn_analysis.churn_by_bucket(inputs.feature_store(spark, data_dir), feature)
 
 
 # -------------------------------------------------------------------- survival
 def person_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per stored device and day at risk, marking the day it churned."""
     return survival.person_periods(inputs.feature_store(spark, data_dir))
 
 
 def hazard_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Life table of dormancy: at risk, events, hazard and survival per day since first visit."""
     return survival.hazard_curve(inputs.feature_store(spark, data_dir))
 
 
 def hazard_curve_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dormancy life table per primary country."""
     return survival.hazard_curve_by_country(inputs.feature_store(spark, data_dir))
 
 
@@ -308,81 +343,101 @@ def fit_hazard_model(spark: SparkSession, data_dir: str, root: str | None = None
 
 # -------------------------------------------------------------------- deposits
 def deposit_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily deposits per device with gaps filled and the change from the day before."""
     return deposits.deposit_velocity(inputs.distinct_flat(spark, data_dir))
 
 
 def deposit_trend_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposits of the last seven days against the seven before, per device."""
     return deposits.deposit_trend_by_user(inputs.distinct_flat(spark, data_dir))
 
 
 def user_deposit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime deposits per device, from the integer slot and from either numeric slot."""
     return deposits.user_deposit_totals(inputs.distinct_flat(spark, data_dir, with_any_slot=True))
 
 
 def net_deposits_by_country_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposit count, amount and depositors per UTC day and country."""
     return deposits.net_deposits_by_country_day(inputs.distinct_flat(spark, data_dir))
 
 
 def deposit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach of each onboarding stage and the share of its devices that later deposit."""
     return deposits.deposit_funnel(inputs.distinct_flat(spark, data_dir))
 
 
 def kyc_dropoff_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices that started verification and never deposited afterwards."""
     return deposits.kyc_dropoff_users(inputs.distinct_flat(spark, data_dir))
 
 
 def approx_deposit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile deposit amount per day."""
     return deposits.approx_deposit_quantiles(inputs.distinct_flat(spark, data_dir))
 
 
 def deposit_velocity_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funding speed of each daily acquisition cohort, day by day."""
     return deposits.deposit_velocity_by_cohort(inputs.distinct_flat(spark, data_dir))
 
 
 def daily_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposit count and amount per UTC day (repeats counted once)."""
     return deposits.daily_deposits(inputs.distinct_flat(spark, data_dir))
 
 
 def login_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins and login days per device and Monday-based week."""
     return activity.login_frequency(inputs.distinct_flat(spark, data_dir))
 
 
 # -------------------------------------------------------------------- activity
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active devices, signed-in accounts and events per UTC day."""
     return activity.daily_active_users(inputs.all_flat_events(spark, data_dir))
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of active devices per UTC day."""
     return activity.approx_daily_active_users(inputs.all_flat_events(spark, data_dir))
 
 
 def events_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event volume and devices per UTC hour and product event name."""
     return activity.events_per_hour(inputs.all_flat_events(spark, data_dir))
 
 
 def engagement_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices, events and engagement time per country."""
     return activity.engagement_by_country(inputs.all_flat_events(spark, data_dir))
 
 
 def account_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices and activity span per signed-in account."""
     return activity.account_devices(inputs.all_flat_events(spark, data_dir))
 
 
 def top_devices_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 devices sending the most events, to spot test devices and bots."""
     return activity.top_devices_by_events(inputs.all_flat_events(spark, data_dir))
 
 
 def sessions_per_user_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many devices have each number of sessions."""
     return activity.sessions_per_user_histogram(inputs.all_flat_events(spark, data_dir))
 
 
 def login_dormancy_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop of each device's latest-week logins below its usual weekly rate."""
     return activity.login_dormancy_signal(inputs.distinct_flat(spark, data_dir))
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, first and last activity and deposits per device."""
     return activity.user_activity(inputs.all_flat_events(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each daily acquisition cohort active on every later day."""
     return activity.cohort_retention(inputs.all_flat_events(spark, data_dir))

@@ -25,6 +25,9 @@ _SEQ = "_batch"
 
 
 class KeyedTable:
+    """A keyed table under ``root/name`` with key columns ``keys``; see the
+    module description for its layout."""
+
     def __init__(self, spark: SparkSession, root: str, name: str, keys: list[str], compact_every: int = 20):
         self.spark = spark
         self.keys = list(keys)

@@ -84,10 +84,18 @@ def param_slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -------------------------------------------------------------------- sessions
-def sessionize_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Sessions of the default shard range, published as the session table."""
-    sessions = sessionize(inputs.flat_events(spark, data_dir))
-    return _write_and_read(spark, sessions, "sessions", root=root)
+def sessionize_events(
+    spark: SparkSession, data_dir: str, root: str | None = None, use_stored_flat: bool = False
+) -> DataFrame:
+    """Sessions of the default shard range, published as the session table.
+
+    With ``use_stored_flat`` the sessions are built from the flat-events table
+    last published by ``flatten_events`` (when there is one) instead of
+    flattening the export again.
+    """
+    stored = _table(spark, staging.FLAT_TABLE, root).current_path() if use_stored_flat else None
+    flat = staging.read_flat_events(spark, stored) if stored else inputs.flat_events(spark, data_dir)
+    return _write_and_read(spark, sessionize(flat), "sessions", root=root)
 
 
 def _all_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,3 +94,11 @@ def test_keyed_table_upserts_replays_and_compacts(spark, warehouse):
     assert len(t.bases.commits()) == 1
     t.compact()
     assert sorted(map(tuple, t.read().collect()), key=repr) == got
+
+
+def test_sessions_from_the_stored_flat_table(spark, data_root, warehouse):
+    data_dir = f"{data_root}/sf0.01"
+    jobs.flatten_events(spark, data_dir, root=warehouse)
+    stored = jobs.sessionize_events(spark, data_dir, root=warehouse, use_stored_flat=True)
+    fresh = jobs.sessionize_events(spark, data_dir, root=warehouse)
+    assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, fresh.collect()), key=repr)

@@ -10,9 +10,9 @@ from tests.compare import duckdb_over
 from ebbflow.plans.result_sql import ALL_SHARD_SESSIONS_SQL, DAILY_ACTIVE_USERS_SQL, DISTINCT_FLAT
 
 
-@pytest.fixture(scope="module")
-def data_dir(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data_dir(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 def test_approx_daily_active_users_within_five_percent(spark, data_dir):

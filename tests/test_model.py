@@ -53,9 +53,10 @@ def _newton(X, y, w, iters=100):
     return beta, np.sqrt(np.diag(np.linalg.inv(H)))
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("balance", [True, False])
-def test_churn_model_matches_newton_solver(spark, data_root, balance):
-    store = inputs.feature_store(spark, f"{data_root}/sf0.01")
+def test_churn_model_matches_newton_solver(spark, data_root, balance, scale):
+    store = inputs.feature_store(spark, f"{data_root}/{scale}")
     matrix = training.training_matrix(store)
     fit = model.train_churn_model(matrix, balance=balance)
     pdf = matrix.toPandas()

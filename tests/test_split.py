@@ -27,9 +27,9 @@ def test_vectorised_equals_scalar_for_every_length():
     assert pd.isna(got.iloc[-1])
 
 
-@pytest.fixture()
-def store(spark, data_root):
-    return inputs.feature_store(spark, f"{data_root}/sf0.01")
+@pytest.fixture(params=["sf0.01", "odd"])
+def store(request, spark, data_root):
+    return inputs.feature_store(spark, f"{data_root}/{request.param}")
 
 
 def test_split_assignment_matches_brute_force(store):

@@ -1,4 +1,5 @@
-"""Keyed tables maintained by streams: upsert by appending, merge on read.
+"""Tables maintained by streams: keyed upserts merged on read, and
+compacting append logs.
 
 Plain Parquet has no MERGE, and rewriting a whole keyed table for every
 micro-batch costs O(table) per batch. A keyed table here is instead
@@ -12,6 +13,10 @@ tag is committed does nothing, which makes ``foreachBatch`` sinks exactly
 once. Reading keeps, per key (NULL a value like any other), the row of the
 latest batch. Every ``compact_every`` batches the current rows are written as
 a new base, so reads never combine more than that many change sets.
+
+``AppendTable`` is the same idea without keys: batches are appended exactly
+once and periodically compacted, so the history a stream keeps is always one
+base plus a bounded number of batch snapshots.
 """
 
 from __future__ import annotations
@@ -104,3 +109,54 @@ class KeyedTable:
     def read(self) -> DataFrame | None:
         """Current rows, one per key; None before the first upsert."""
         return self._current(with_seq=False)
+
+
+class AppendTable:
+    """Rows appended batch by batch (exactly once per batch id), with a
+    periodic compaction into one base snapshot, so a reader lists at most
+    ``compact_every`` batch snapshots besides the base however long the
+    stream has run."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str, compact_every: int = 20):
+        self.spark = spark
+        self.compact_every = compact_every
+        self.batches = SnapshotTable(spark, root, f"{name}/batches")
+        self.bases = SnapshotTable(spark, root, f"{name}/base")
+
+    def _base(self) -> tuple[str | None, int]:
+        latest = self.bases.latest_commit()
+        if latest is None:
+            return None, -1
+        _, path, tag = latest
+        return path, int(tag.split("-", 1)[1])
+
+    def _batch_paths(self, after: int) -> list[tuple[int, str]]:
+        since = F.col("tag") > F.lit(KeyedTable._tag(after)) if after >= 0 else F.lit(True)
+        return sorted({int(t.split("-", 1)[1]): p for _, p, t in self.batches.commits(since)}.items())
+
+    def has_batch(self, batch_id: int) -> bool:
+        return self.batches.has_tag(KeyedTable._tag(batch_id))
+
+    def batch_path(self, batch_id: int) -> str | None:
+        return self.batches.path_for_tag(KeyedTable._tag(batch_id))
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        if self.has_batch(batch_id):
+            return
+        self.batches.write(rows, tag=KeyedTable._tag(batch_id))
+        _, base_seq = self._base()
+        pending = self._batch_paths(base_seq)
+        if len(pending) >= self.compact_every:
+            self.bases.write(self.read(), tag=f"upto-{pending[-1][0]}")
+
+    def paths(self) -> list[str]:
+        """The base (if any) and the batch snapshots after it."""
+        base_path, base_seq = self._base()
+        return ([base_path] if base_path else []) + [p for _, p in self._batch_paths(base_seq)]
+
+    def read(self, schema=None) -> DataFrame | None:
+        paths = self.paths()
+        if not paths:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)

@@ -102,3 +102,15 @@ def test_sessions_from_the_stored_flat_table(spark, data_root, warehouse):
     stored = jobs.sessionize_events(spark, data_dir, root=warehouse, use_stored_flat=True)
     fresh = jobs.sessionize_events(spark, data_dir, root=warehouse)
     assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, fresh.collect()), key=repr)
+
+
+def test_append_table_is_exactly_once_and_compacts(spark, warehouse):
+    from ebbflow.sources.keyed import AppendTable
+
+    t = AppendTable(spark, warehouse, "at", compact_every=2)
+    assert t.read() is None
+    for i in range(5):
+        t.append(spark.createDataFrame([(i,), (i,)], "x long"), i)
+    t.append(spark.createDataFrame([(99,)], "x long"), 3)  # replay: ignored
+    assert sorted(r.x for r in t.read().collect()) == sorted([0, 0, 1, 1, 2, 2, 3, 3, 4, 4])
+    assert len(t.paths()) <= 2

@@ -164,12 +164,6 @@ class SnapshotTable:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
-    def read_tag(self, tag: str, schema: T.StructType | None = None) -> DataFrame:
-        path = self.path_for_tag(tag)
-        if path is None:
-            raise FileNotFoundError(f"table {self.name} has no snapshot tagged {tag}")
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(path)
 
 
 def publish_view(
@@ -184,9 +178,4 @@ def publish_view(
     return spark.table(name)
 
 
-def literal_row(spark: SparkSession, values: dict, schema: T.StructType) -> DataFrame:
-    """A one-row DataFrame, for small results computed on the driver."""
-    return spark.createDataFrame([tuple(values[f.name] for f in schema.fields)], schema)
-
-
-__all__ = ["SnapshotTable", "literal_row", "publish_view", "warehouse_root"]
+__all__ = ["SnapshotTable", "publish_view", "warehouse_root"]

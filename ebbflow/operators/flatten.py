@@ -97,7 +97,8 @@ def flatten_events(
     in another slot) after the standard flat columns.
     """
     cols = flat_columns(aliases, params) + [c.alias(n) for n, c in (extra or {}).items()]
-    return raw.where(rejection_reason().isNull()).select(*cols)
+    keys = READ_KEYS if params is None else tuple(dict.fromkeys(k for k, _ in params.values()))
+    return raw.where(rejection_reason(keys).isNull()).select(*cols)
 
 
 def flatten_with_rejects(raw: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:

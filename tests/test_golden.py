@@ -153,3 +153,14 @@ def test_elapsed_days_ignore_daylight_saving(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == 0
+
+
+def test_custom_parameter_map_checks_its_own_keys(spark):
+    ts = micros(2, 12)
+    rows = [
+        raw_row("a", ts, "page_view", params=[param("page_title", s="Home"), param("page_title", s="Hi")]),
+        raw_row("b", ts, "page_view", params=[param("page_title", s="Home")]),
+    ]
+    params = {"page_title": ("page_title", "string_value")}
+    got = {r.user_pseudo_id: r.page_title for r in flatten_events(raw_frame(spark, rows), params=params).collect()}
+    assert got == {"b": "Home"}

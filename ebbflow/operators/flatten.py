@@ -37,7 +37,9 @@ def rejection_reason(keys: tuple[str, ...] = READ_KEYS) -> Column:
     First match wins: a shard date that is not a real ``yyyyMMdd`` date, then
     a read key present more than once (its value would be ambiguous).
     """
-    repeated = F.greatest(*[param_occurrences("event_params", k) for k in keys]) > 1
+    counts = [param_occurrences("event_params", k) for k in keys] or [F.lit(0)]
+    most = counts[0] if len(counts) == 1 else F.greatest(*counts)
+    repeated = most > 1
     return F.when(~is_valid_shard_date("event_date"), F.lit(BAD_EVENT_DATE)).when(
         repeated, F.lit(REPEATED_PARAM)
     )

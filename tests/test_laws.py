@@ -101,3 +101,30 @@ def test_bounds_skip_a_rejected_latest_row(spark):
     got = features.bounds_from_raw(raw)
     assert got == features.collect_bounds(flatten_events(raw))
     assert got.end == micros(8, 0)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_flat_and_quarantine_partition_the_range(spark, data_root, scale):
+    from ebbflow.operators.flatten import validate_raw_events
+    from ebbflow.operators.sessions import sessionize
+
+    raw = inputs.raw_events(spark, f"{data_root}/{scale}", "20210101", "20210107")
+    flat = flatten_events(raw)
+    n_flat = flat.count()
+    assert n_flat + validate_raw_events(raw).count() == raw.count()
+    assert sessionize(flat).agg(F.sum("total_events")).first()[0] == n_flat
+
+
+def test_events_between_cutoff_and_as_of_change_only_the_label(spark):
+    as_of = micros(7, 12)  # E of the made-up rows, so C is 5 January 12:00
+    base = golden_rows()[:10]
+    # u2 becomes active again after C (but before as_of): only its label may change.
+    more = base + [raw_row("u2", micros(6, 1), "login", 4, "/zz", 5, "x", "y", "ZZ")]
+    a = {r.user_pseudo_id: r for r in features.features_as_of(flatten_events(raw_frame(spark, base)), as_of=as_of).collect()}
+    b = {r.user_pseudo_id: r for r in features.features_as_of(flatten_events(raw_frame(spark, more)), as_of=as_of).collect()}
+    assert set(a) == set(b)
+    for uid in a:
+        da, db = a[uid].asDict(), b[uid].asDict()
+        changed = {k for k in da if da[k] != db[k]}
+        assert changed <= {"churned"}
+    assert (a["u2"].churned, b["u2"].churned) == (1, 0)

@@ -114,3 +114,20 @@ def test_append_table_is_exactly_once_and_compacts(spark, warehouse):
     t.append(spark.createDataFrame([(99,)], "x long"), 3)  # replay: ignored
     assert sorted(r.x for r in t.read().collect()) == sorted([0, 0, 1, 1, 2, 2, 3, 3, 4, 4])
     assert len(t.paths()) <= 2
+
+
+def test_end_to_end_equals_its_stages_composed_by_hand(spark, data_root, warehouse):
+    from ebbflow.operators import features, report, training
+    from ebbflow.operators.model import train_churn_model
+
+    data_dir = f"{data_root}/sf0.01"
+    out = pipelines.end_to_end_churn_report(spark, data_dir, root=warehouse, key="byhand", view_name="v_hand")
+    store = features.features_as_of(inputs.flat_events(spark, data_dir))
+    fit = train_churn_model(training.training_matrix(store))
+    expected = report.risk_factors(fit.coefficients(spark))
+    got = sorted(map(tuple, out.collect()), key=lambda r: (r[0], r[1]))
+    exp = sorted(map(tuple, expected.collect()), key=lambda r: (r[0], r[1]))
+    assert [r[:2] for r in got] == [r[:2] for r in exp]
+    for a, b in zip(got, exp):
+        assert a[2] == pytest.approx(b[2], rel=1e-9, abs=1e-12)
+        assert a[6] == b[6]

@@ -127,3 +127,32 @@ def dormancy_gaps(sessions: DataFrame, bucket_micros: int = 3_600_000_000) -> Da
 
 def _window(*keys: str, order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order)
+
+
+def session_depth_trend(sessions: DataFrame) -> DataFrame:
+    """Per device, events per session in its first and its latest active week
+    (Monday-based UTC weeks of session start), and the relative change -- a
+    disengagement signal. ``depth_change`` is NULL when both are the same
+    week. Sessions without a device or a session id are left out.
+    """
+    s = sessions.where(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull())
+    days = F.floor(F.unix_micros("session_start") / F.lit(86_400_000_000))
+    week = F.date_from_unix_date((days - F.pmod(days + F.lit(3), F.lit(7))).cast("int"))
+    # Two aggregations, no join: per (device, week) totals first, then the
+    # first and latest week's depth per device -- skew-safe for hot devices.
+    weekly = s.groupBy("user_pseudo_id", week.alias("week")).agg(
+        (F.sum("total_events") / F.count(F.lit(1))).alias("depth")
+    )
+    per = weekly.groupBy("user_pseudo_id").agg(
+        F.min("week").alias("first_week"),
+        F.max("week").alias("last_week"),
+        F.min_by("depth", "week").alias("first_week_depth"),
+        F.max_by("depth", "week").alias("last_week_depth"),
+    )
+    return per.withColumn(
+        "depth_change",
+        F.when(
+            F.col("first_week") < F.col("last_week"),
+            F.col("last_week_depth") / F.col("first_week_depth") - 1,
+        ),
+    )

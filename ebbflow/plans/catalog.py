@@ -26,6 +26,7 @@ JOBS: dict[str, Job] = {
     "approx_session_duration_quantiles": jobs.approx_session_duration_quantiles,
     "approx_top_landing_pages": jobs.approx_top_landing_pages,
     "dormancy_gaps": jobs.dormancy_gaps,
+    "session_depth_trend": jobs.session_depth_trend,
     # features and the store
     "time_bounds": jobs.time_bounds,
     "changed_users": jobs.changed_users,

@@ -132,6 +132,11 @@ def dormancy_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_metrics.dormancy_gaps(_all_sessions(spark, data_dir))
 
 
+def session_depth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per session in each device's first and latest active week."""
+    return session_metrics.session_depth_trend(_all_sessions(spark, data_dir))
+
+
 def deposits_by_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deposit rate of sessions (repeats counted once) per first-touch source and medium."""
     return deposits.deposits_by_first_touch(sessionize(inputs.distinct_flat(spark, data_dir)))

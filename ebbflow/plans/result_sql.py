@@ -585,6 +585,18 @@ SELECT user_pseudo_id, first_login_week, prior_weeks,
 FROM p"""
 
 
+SESSION_DEPTH_TREND_SQL = f"""WITH {ALL_FLAT},
+{SESSIONS_CTE},
+s AS (SELECT user_pseudo_id, CAST(date_trunc('week', session_start) AS DATE) AS week, total_events
+      FROM sessions WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL),
+b AS (SELECT user_pseudo_id, min(week) AS first_week, max(week) AS last_week FROM s GROUP BY 1),
+p AS (SELECT s.user_pseudo_id, b.first_week, b.last_week,
+             avg(total_events) FILTER (WHERE week = b.first_week) AS first_week_depth,
+             avg(total_events) FILTER (WHERE week = b.last_week) AS last_week_depth
+      FROM s JOIN b USING (user_pseudo_id) GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN first_week < last_week THEN last_week_depth / first_week_depth - 1 END AS depth_change FROM p"""
+
+
 def result_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL of its complete result."""
     return {
@@ -644,4 +656,5 @@ def result_sql() -> dict[str, str]:
         "deposit_velocity_by_cohort": DEPOSIT_VELOCITY_BY_COHORT_SQL,
         "churn_risk_tiers": CHURN_RISK_TIERS_SQL,
         "login_dormancy_signal": LOGIN_DORMANCY_SIGNAL_SQL,
+        "session_depth_trend": SESSION_DEPTH_TREND_SQL,
     }

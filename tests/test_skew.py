@@ -48,7 +48,8 @@ def skewed_export(spark):
 @pytest.mark.parametrize(
     "name",
     ["sessionize_events", "full_feature_snapshot", "primary_country", "dormancy_gaps",
-     "deposit_velocity", "cohort_retention", "top_devices_by_events", "daily_active_users"],
+     "deposit_velocity", "cohort_retention", "top_devices_by_events", "daily_active_users",
+     "session_depth_trend", "login_dormancy_signal"],
 )
 def test_hot_device_results_are_exact(spark, skewed_export, name):
     df = JOBS[name](spark, skewed_export)

@@ -60,3 +60,22 @@ def test_split_hash_is_the_only_python_step(spark, data_dir):
 def test_top_k_is_distributed(spark, data_dir):
     plan = _plan(catalog.JOBS["top_devices_by_events"](spark, data_dir))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_partitioned_export_prunes_shards(spark, data_dir):
+    import tempfile
+
+    from ebbflow import schemas
+    from ebbflow.operators.flatten import flatten_events
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = spark.read.schema(schemas.RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")
+    raw.write.partitionBy("event_date").parquet(f"{out}/raw_events.parquet")
+    part = inputs.raw_events(spark, out, "20210101", "20210107")
+    import re
+
+    plan = re.sub(r"#\d+L?", "", _plan(flatten_events(part)))
+    assert "PartitionFilters: [isnotnull(event_date), (event_date >= 20210101), (event_date <= 20210107)]" in plan
+    a = sorted(map(tuple, flatten_events(part).collect()), key=repr)
+    b = sorted(map(tuple, inputs.flat_events(spark, data_dir).collect()), key=repr)
+    assert a == b

@@ -113,6 +113,7 @@ def test_no_events_gives_no_rows(spark):
 
 def test_rejections(spark):
     ts = micros(2, 12)
+    # Deliberately broken rows, made up for the test: repeated keys and bad shard dates.
     rows = [
         raw_row("a", ts, "page_view", params=[param("page_location", s="/x"), param("page_location", s="/y")]),
         raw_row("b", ts, "page_view", params=[param("debug_mode", i=1), param("debug_mode", i=1)]),

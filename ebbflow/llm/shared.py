@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,3 +35,11 @@ def document_key() -> list[Column]:
 
 def documents_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
+
+
+def schema_with(docs: DataFrame, added: dict[str, str]) -> StructType:
+    """The schema of ``docs`` with more columns, given by name and type."""
+    schema = StructType(list(docs.schema.fields))
+    for name, kind in added.items():
+        schema.add(name, kind)
+    return schema

@@ -66,7 +66,7 @@ def shards_for(size: float, each: float) -> int:
 class Gatherer:
     """Adds up keys as they come and gives blocks whenever enough have gathered."""
 
-    def __init__(self, cuts: np.ndarray, most: int = 3_000_000):
+    def __init__(self, cuts: np.ndarray, most: int = 2_000_000):
         self.cuts, self.most, self.held, self.size = cuts, most, [], 0
 
     def add(self, keys: np.ndarray) -> Iterator[pd.DataFrame]:

@@ -29,7 +29,7 @@ from ebbflow.llm.words import BETWEEN_SPACES, find_words, hash_words, mix, text_
 END = np.uint64(0x2545F4914F6CDD1D)
 #: Bytes of text for each shard of words, and word pairs for each shard of pairs.
 WORD_SHARD_BYTES = 32e6
-PAIR_SHARD = 2e6
+PAIR_SHARD = 5e5
 
 #: Columns of a word's row: its count; how many distinct words follow it once, twice, or more often; how many stand before it.
 COUNT, ONCE, TWICE, OFTEN, BEFORE = range(5)

@@ -39,7 +39,4 @@ def documents_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_with(docs: DataFrame, added: dict[str, str]) -> StructType:
     """The schema of ``docs`` with more columns, given by name and type."""
-    schema = StructType(list(docs.schema.fields))
-    for name, kind in added.items():
-        schema.add(name, kind)
-    return schema
+    return StructType([*docs.schema.fields, *StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in added.items())).fields])

@@ -8,6 +8,9 @@ p-value, so 0.04999 is significant although it is shown as 0.05.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,32 +53,20 @@ def coefficient_drift(stored: DataFrame, refit: DataFrame) -> DataFrame:
     (processed_input, category), NULL equal to NULL; a coefficient present in
     only one table, or without standard errors, gets NULL z and p.
 
-    Both tables are model-sized (checked), so the normal tail probability is
-    evaluated on the driver.
     """
-    import math
-
-    from ebbflow.operators.scoring import MAX_COEFFICIENT_ROWS
+    keys = ["processed_input", "category"]
+    old = stored.select(*keys, F.col("weight").alias("stored_weight"), F.col("standard_error").alias("stored_error")).distinct().alias("a")
+    new = refit.select(*keys, F.col("weight").alias("refit_weight"), F.col("standard_error").alias("refit_error")).alias("b")
+    same = F.col("a.processed_input").eqNullSafe(F.col("b.processed_input")) & F.col("a.category").eqNullSafe(F.col("b.category"))
+    spread = F.sqrt(F.pow("stored_error", F.lit(2)) + F.pow("refit_error", F.lit(2)))
+    difference = F.col("refit_weight") - F.col("stored_weight")
 
-    def rows(df):
-        out = df.limit(MAX_COEFFICIENT_ROWS + 1).collect()
-        if len(out) > MAX_COEFFICIENT_ROWS:
-            raise ValueError("coefficient table is larger than a model can be")
-        return {(r["processed_input"], r["category"]): (r["weight"], r["standard_error"]) for r in out}
+    @F.pandas_udf("double")
+    def two_sided(z: pd.Series) -> pd.Series:
+        return z.map(lambda x: math.erfc(abs(x) / math.sqrt(2.0)), na_action="ignore")
 
-    a, b = rows(stored), rows(refit)
-    out = []
-    for key in sorted(set(a) | set(b), key=repr):
-        wa, sa = a.get(key, (None, None))
-        wb, sb = b.get(key, (None, None))
-        diff = wb - wa if wa is not None and wb is not None else None
-        z = p = None
-        if diff is not None and sa is not None and sb is not None and (sa * sa + sb * sb) > 0:
-            z = diff / math.sqrt(sa * sa + sb * sb)
-            p = math.erfc(abs(z) / math.sqrt(2.0))
-        out.append((key[0], key[1], wa, wb, diff, z, p))
-    return stored.sparkSession.createDataFrame(
-        out,
-        "processed_input string, category string, stored_weight double, refit_weight double, "
-        "difference double, z_score double, p_value double",
+    return (
+        old.join(new, same, "full")
+        .select(*(F.coalesce(f"a.{k}", f"b.{k}").alias(k) for k in keys), "stored_weight", "refit_weight", difference.alias("difference"), F.when(spread > 0, difference / spread).alias("z_score"))
+        .withColumn("p_value", two_sided("z_score"))
     )

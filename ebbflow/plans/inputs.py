@@ -7,7 +7,10 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbflow import schemas
 from ebbflow.operators import features
@@ -18,6 +21,18 @@ DEFAULT_START = "20210101"
 DEFAULT_END = "20210107"
 
 
+def shard_of(micros: int) -> str:
+    """Name of the daily shard of an instant."""
+    return datetime.fromtimestamp(micros // 1_000_000, timezone.utc).strftime("%Y%m%d")
+
+
+def table_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A number that changes when any file of an export table is added, removed or replaced."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{data_dir}/{name}.parquet")
+    row = files.select(F.xxhash64("path", "length", "modificationTime").alias("file")).agg(F.count("*"), F.bit_xor("file")).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def raw_events(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Raw export rows of a shard range (all shards when unbounded)."""
     return read_raw_events(spark, data_dir, start, end)
@@ -36,10 +51,12 @@ def flat_events_and_bounds(
     as_of: int | None = None,
     label_window: int = features.LABEL_WINDOW_MICROS,
     lookback: int = features.LOOKBACK_MICROS,
+    start: str = DEFAULT_START,
+    end: str = DEFAULT_END,
 ) -> tuple[DataFrame, features.Bounds]:
-    """Flat events of the default range visible at ``as_of`` and their
-    bounds, found without a full pass over the parameter lists."""
-    raw = features.hide_after(read_raw_events(spark, data_dir, DEFAULT_START, DEFAULT_END), as_of)
+    """Flat events of a shard range visible at ``as_of`` and their bounds,
+    found without a full pass over the parameter lists."""
+    raw = features.hide_after(read_raw_events(spark, data_dir, start, end), as_of)
     return flatten_events(raw), features.bounds_from_raw(raw, label_window, lookback)
 
 

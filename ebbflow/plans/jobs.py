@@ -64,7 +64,7 @@ def flatten_events(
 def validate_raw_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every unreadable raw row of every shard, written to quarantine with all columns."""
     rejected = validate_op(inputs.raw_events(spark, data_dir))
-    stored = _write_and_read(spark, rejected, "quarantine/raw_events", root=root)
+    stored = _write_and_read(spark, rejected, "quarantine/all_raw_events", root=root)
     return stored.select("event_date", "event_timestamp", "event_name", "user_pseudo_id", "reason")
 
 
@@ -85,16 +85,21 @@ def param_slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------------- sessions
 def sessionize_events(
-    spark: SparkSession, data_dir: str, root: str | None = None, use_stored_flat: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    use_stored_flat: bool = False,
+    start: str = inputs.DEFAULT_START,
+    end: str = inputs.DEFAULT_END,
 ) -> DataFrame:
-    """Sessions of the default shard range, published as the session table.
+    """Sessions of a shard range, published as the session table.
 
     With ``use_stored_flat`` the sessions are built from the flat-events table
     last published by ``flatten_events`` (when there is one) instead of
     flattening the export again.
     """
     stored = _table(spark, staging.FLAT_TABLE, root).current_path() if use_stored_flat else None
-    flat = staging.read_flat_events(spark, stored) if stored else inputs.flat_events(spark, data_dir)
+    flat = staging.read_flat_events(spark, stored) if stored else inputs.flat_events(spark, data_dir, start, end)
     return _write_and_read(spark, sessionize(flat), "sessions", root=root)
 
 
@@ -143,65 +148,94 @@ def deposits_by_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -------------------------------------------------------------------- features
-def time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_bounds(
+    spark: SparkSession, data_dir: str, start: str = inputs.DEFAULT_START, end: str = inputs.DEFAULT_END
+) -> DataFrame:
     """End of data, feature cutoff and incremental lookback of a feature run."""
-    return features.time_bounds(inputs.flat_events(spark, data_dir))
+    return features.time_bounds(inputs.flat_events(spark, data_dir, start, end))
 
 
-def changed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def changed_users(
+    spark: SparkSession, data_dir: str, start: str = inputs.DEFAULT_START, end: str = inputs.DEFAULT_END
+) -> DataFrame:
     """Devices active after the lookback boundary, whose stored features a refresh recomputes."""
-    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir)
+    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir, start=start, end=end)
     return features.changed_users(flat, bounds)
 
 
-def primary_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def primary_country(
+    spark: SparkSession, data_dir: str, start: str = inputs.DEFAULT_START, end: str = inputs.DEFAULT_END
+) -> DataFrame:
     """Each device's most frequent country up to the feature cutoff (ties to the smallest name)."""
-    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir)
+    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir, start=start, end=end)
     return features.primary_country(flat, bounds.cutoff)
 
 
-def full_feature_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def full_feature_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    start: str = inputs.DEFAULT_START,
+    end: str = inputs.DEFAULT_END,
+) -> DataFrame:
     """Features and labels of every device with history; written as a new
     feature-store snapshot."""
-    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir)
+    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir, start=start, end=end)
     snapshot = features.user_features(flat, bounds)
     return _write_and_read(spark, snapshot, "feature_store", root=root)
 
 
-def full_feature_snapshot_6h(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_feature_snapshot_6h(
+    spark: SparkSession, data_dir: str, start: str = inputs.DEFAULT_START, end: str = inputs.DEFAULT_END
+) -> DataFrame:
     """The full snapshot with a six-hour label window, for data whose devices rarely fall silent for two days."""
-    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir, label_window=SIX_HOURS)
+    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir, label_window=SIX_HOURS, start=start, end=end)
     return features.user_features(flat, bounds)
 
 
-def user_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_features_incremental(
+    spark: SparkSession, data_dir: str, start: str = inputs.DEFAULT_START, end: str = inputs.DEFAULT_END
+) -> DataFrame:
     """Features recomputed only for devices active in the last 24 hours of the data."""
-    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir)
-    return features.user_features(flat, bounds, incremental=True, restrict_first=True)
+    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir, start=start, end=end)
+    return features.user_features(flat, bounds, incremental=True)
 
 
 def features_as_of(spark: SparkSession, data_dir: str, as_of: int = 1_609_804_800_000_000) -> DataFrame:
-    """The full snapshot as it would have been computed at ``as_of`` (later events hidden)."""
-    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir, as_of=as_of)
+    """The full snapshot as it would have been computed at ``as_of`` (later events hidden).
+
+    Reads the default week, and every later shard up to the day of ``as_of``."""
+    end = max(inputs.DEFAULT_END, inputs.shard_of(as_of))
+    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir, as_of=as_of, end=end)
     return features.user_features(flat, bounds)
 
 
 # ----------------------------------------------------------------------- store
-def _refreshed(spark: SparkSession, data_dir: str) -> DataFrame:
-    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir)
-    delta = features.user_features(flat, bounds, incremental=True, restrict_first=True)
+def _refreshed(
+    spark: SparkSession, data_dir: str, start: str = inputs.DEFAULT_START, end: str = inputs.DEFAULT_END
+) -> DataFrame:
+    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir, start=start, end=end)
+    delta = features.user_features(flat, bounds, incremental=True)
     return store_ops.upsert(inputs.feature_store(spark, data_dir), delta)
 
 
-def refresh_feature_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def refresh_feature_store(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    start: str = inputs.DEFAULT_START,
+    end: str = inputs.DEFAULT_END,
+) -> DataFrame:
     """Upsert the incremental delta into the stored snapshot; the merged store
     is written as a new snapshot and becomes current only once complete."""
-    return _write_and_read(spark, _refreshed(spark, data_dir), "feature_store", root=root)
+    return _write_and_read(spark, _refreshed(spark, data_dir, start, end), "feature_store", root=root)
 
 
-def store_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_change_summary(
+    spark: SparkSession, data_dir: str, start: str = inputs.DEFAULT_START, end: str = inputs.DEFAULT_END
+) -> DataFrame:
     """How many devices a refresh inserts, changes or leaves as they were."""
-    return store_ops.store_change_summary(inputs.feature_store(spark, data_dir), _refreshed(spark, data_dir))
+    return store_ops.store_change_summary(inputs.feature_store(spark, data_dir), _refreshed(spark, data_dir, start, end))
 
 
 def validate_feature_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -569,15 +569,15 @@ FROM r GROUP BY 1"""
 
 
 LOGIN_DORMANCY_SIGNAL_SQL = f"""WITH {DISTINCT_FLAT},
-l AS (SELECT user_pseudo_id, CAST(date_trunc('week', {_UTC_DAY}) AS DATE) AS wk FROM flat
-      WHERE user_pseudo_id IS NOT NULL AND event_name = 'login'),
-lw AS (SELECT max(wk) AS last_week FROM l),
-p AS (SELECT user_pseudo_id, min(wk) AS first_login_week,
-             count(*) FILTER (WHERE wk < last_week) AS prior_logins,
-             count(*) FILTER (WHERE wk = last_week) AS latest_week_logins,
-             CAST((max(last_week) - min(wk)) / 7 AS INTEGER) AS prior_weeks
-      FROM l, lw GROUP BY 1)
-SELECT user_pseudo_id, first_login_week, prior_weeks,
+e AS (SELECT max(event_timestamp // 86400000000) AS end_day FROM flat),
+l AS (SELECT user_pseudo_id, event_timestamp // 86400000000 AS d, end_day FROM flat, e
+      WHERE user_pseudo_id IS NOT NULL AND event_name = 'login' AND event_timestamp // 86400000000 < end_day),
+f AS (SELECT user_pseudo_id, min(d) AS first_day, greatest(0, (any_value(end_day) - 7 - min(d)) // 7) AS prior_weeks FROM l GROUP BY 1),
+p AS (SELECT l.user_pseudo_id, first_day, prior_weeks,
+             count(*) FILTER (WHERE d >= end_day - 7 - 7 * prior_weeks AND d < end_day - 7) AS prior_logins,
+             count(*) FILTER (WHERE d >= end_day - 7) AS latest_week_logins
+      FROM l JOIN f USING (user_pseudo_id) GROUP BY 1, 2, 3)
+SELECT user_pseudo_id, DATE '1970-01-01' + CAST(first_day AS INTEGER) AS first_login_day, CAST(prior_weeks AS INTEGER) AS prior_weeks,
        CASE WHEN prior_weeks > 0 THEN prior_logins / prior_weeks END AS usual_weekly_logins,
        latest_week_logins,
        CASE WHEN prior_weeks > 0 AND prior_logins > 0

@@ -102,7 +102,10 @@ class NgramModel:
 
     def _array(self, name: str, dtype) -> np.ndarray:
         if name not in self._arrays:
-            self._arrays[name] = mapped_array(self.folder, name, dtype)
+            try:
+                self._arrays[name] = mapped_array(self.folder, name, dtype)
+            except FileNotFoundError:  # no key fell into this shard
+                self._arrays[name] = np.zeros(0, dtype=dtype)
         return self._arrays[name]
 
     def _find(self, kind: str, shards: int, keys: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
@@ -196,9 +199,6 @@ def train(texts: DataFrame) -> NgramModel:
     for row in _summed(words, keep_words, "shard long, words long, tokens long").collect():
         sizes[row.shard] = row.words
         model.tokens += row.tokens
-    for shard in np.flatnonzero(sizes == 0):
-        store_array(folder, f"words-{shard}", np.zeros(0, dtype=np.uint64))
-        store_array(folder, f"count-{shard}", np.zeros(0, dtype=np.int64))
     model.starts = [0, *np.cumsum(sizes).tolist()]
     if model.vocabulary >= 2**32 - 1:
         raise ValueError("a vocabulary of 2**32 words or more is not supported")

@@ -22,6 +22,8 @@ from ebbflow.llm.shared import documents_of, schema_with
 from ebbflow.llm.words import BASE, BYTE_VALUES, INVERSE, mix, powers, text_slices
 
 MARK = "▁"
+#: Stands for a mark that the text itself holds, which must not turn into a space; no valid text has this character.
+OWN_MARK = "\ud800"
 #: What a byte costs more than the worst piece, so that bytes only stand in for characters without a piece.
 BYTE_PENALTY = 10.0
 #: Encoded words that a worker remembers between slices.
@@ -85,14 +87,13 @@ class Vocabulary:
 
     @staticmethod
     def _raw(character: str) -> bytes:
-        """UTF-8 of a character without a piece. A mark that stood in the text itself comes as NUL, see ``encode``."""
-        return MARK.encode() if character == "\0" else b"\0" if character == "\1" else b"\1" if character == "\2" else character.encode()
+        """UTF-8 of a character without a piece."""
+        return (MARK if character == OWN_MARK else character).encode()
 
     def encode_words(self, words: list[bytes]) -> list[list[int]]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        # Marks, and the two characters that stand for something else here, are shifted by one place.
-        shown = {w.decode().translate({1: "\2", 0: "\1", 0x2581: "\0", 32: MARK}): w for w in words if w not in self.known}
+        shown = {w.decode().translate({ord(MARK): OWN_MARK, 32: MARK}): w for w in words if w not in self.known}
         ordered = sorted(shown)
         self.known.update(zip((shown[w] for w in ordered), self.encode_sorted(ordered)))
         return [self.known[w] for w in words]

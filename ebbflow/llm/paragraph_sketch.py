@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 PARAGRAPH_END = r"\n+|(?<=[.!?]) +"
 #: Cells of the stored fingerprint, and of the sketches tried one after the other for each group of about GROUP digests.
 STORED_CELLS = 12
-TRIED_CELLS = (15, 45)
-GROUP = 6
-ROUNDS = 6
+TRIED_CELLS = (12, 36)
+GROUP = 4
+ROUNDS = 5
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

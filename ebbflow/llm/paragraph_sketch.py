@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 PARAGRAPH_END = r"\n+|(?<=[.!?]) +"
 #: Cells of the stored fingerprint, and of the sketches tried one after the other for each group of about GROUP digests.
 STORED_CELLS = 12
-TRIED_CELLS = (12, 36)
-GROUP = 4
+TRIED_CELLS = (18, 54)
+GROUP = 6
 ROUNDS = 5
 
 
@@ -107,7 +107,14 @@ def _differing(a: Column, b: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Share of paragraphs, of both documents together, that stand in both: 1 for equal sets, 0 if nothing is shared."""
     both = F.size(a) + F.size(b)
-    groups = F.greatest(F.lit(1), F.ceil(both / GROUP).cast("int"))
-    part = lambda digests, g: F.filter(digests, lambda d: F.pmod(d, groups) == g)
-    differing = F.aggregate(F.sequence(F.lit(0), groups - 1), F.lit(0), lambda total, g: total + _let(part(a, g), lambda x: _let(part(b, g), lambda y: _differing(x, y))))
+
+    def over(a: Column, b: Column, bits: int, groups: Column, use: Callable[[Column, Column], Column]) -> Column:
+        """Sum of ``use`` over both sets' digests in each group."""
+        part = lambda digests, g: F.filter(digests, lambda d: F.pmod(F.shiftright(d, bits), groups) == g)
+        return F.aggregate(F.sequence(F.lit(0), groups - 1), F.lit(0), lambda total, g: total + _let(part(a, g), lambda x: _let(part(b, g), lambda y: use(x, y))))
+
+    # Groups of groups, so that a long document is not read once for each small one.
+    wide = F.ceil(F.sqrt(both / GROUP)).cast("int")
+    small = lambda x, y: F.greatest(F.lit(1), F.ceil((F.size(x) + F.size(y)) / GROUP).cast("int"))
+    differing = over(a, b, 32, F.greatest(F.lit(1), wide), lambda x, y: over(x, y, 0, small(x, y), _differing))
     return F.when(both == 0, 1.0).otherwise(1 - differing / both)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ebbflow.functions import DAY_MICROS, int_div
-from ebbflow.operators.model import LogisticFit, fit_logistic
 
 KEY = "user_pseudo_id"
 
@@ -81,30 +80,3 @@ def hazard_curve_by_country(store: DataFrame) -> DataFrame:
         "primary_country", F.coalesce(F.col("primary_country"), F.lit("Unknown"))
     )
     return _life_table(labelled, ["primary_country"])
-
-
-def fit_hazard_model(store: DataFrame, **kwargs) -> LogisticFit:
-    """Discrete-time hazard model on person-period rows.
-
-    The baseline hazard is shaped by ``period`` and ``log(period)``; the only
-    store covariate used is the primary country, which is fixed from the
-    device's first events, so nothing observed after a period starts enters
-    that period's row. Rows are unweighted: each is one device-day at risk.
-    """
-    # The country rides along the explode: no join back to the store.
-    t = store.select(
-        F.coalesce(F.col("primary_country"), F.lit("Unknown")).alias("primary_country"),
-        "churned",
-        duration().alias("T"),
-    )
-    rows = t.select(
-        "primary_country", "churned", "T", F.explode(F.sequence(F.lit(1), F.col("T"))).alias("p")
-    ).select(
-        F.when((F.col("churned") == 1) & (F.col("p") == F.col("T")), 1).otherwise(0).cast("long").alias("event"),
-        F.col("p").cast("double").alias("period"),
-        F.log(F.col("p")).alias("log_period"),
-        "primary_country",
-    )
-    return fit_logistic(
-        rows, "event", ["period", "log_period"], "primary_country", balance=False, **kwargs
-    )

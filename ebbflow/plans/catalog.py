@@ -63,6 +63,7 @@ JOBS: dict[str, Job] = {
     "person_periods": jobs.person_periods,
     "hazard_curve": jobs.hazard_curve,
     "hazard_curve_by_country": jobs.hazard_curve_by_country,
+    "person_period_covariates": jobs.person_period_covariates,
     "fit_hazard_model": jobs.fit_hazard_model,
     # deposits
     "deposit_velocity": jobs.deposit_velocity,

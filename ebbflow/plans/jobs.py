@@ -17,6 +17,7 @@ from ebbflow.operators import (
     deposits,
     features,
     report,
+    risk_periods,
     scoring,
     session_metrics,
     store as store_ops,
@@ -380,9 +381,19 @@ def hazard_curve_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.hazard_curve_by_country(inputs.feature_store(spark, data_dir))
 
 
-def fit_hazard_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Discrete-time hazard model, saved as ``hazard_model``; returns coefficients."""
-    fit = survival.fit_hazard_model(inputs.feature_store(spark, data_dir))
+def person_period_covariates(
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
+    """Per device and day at risk, its behaviour before that day and whether it then went dormant."""
+    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir, start=start, end=end)
+    return risk_periods.risk_periods(flat, bounds)
+
+
+def fit_hazard_model(
+    spark: SparkSession, data_dir: str, root: str | None = None, start: str | None = None, end: str | None = None
+) -> DataFrame:
+    """Discrete-time hazard model on behaviour before each day, saved as ``hazard_model``; returns coefficients."""
+    fit = risk_periods.fit_hazard_model(person_period_covariates(spark, data_dir, start, end))
     save_model(spark, "hazard_model", fit.coefficients(spark), info=fit.report(), root=root)
     coefficients, _, _ = load_model(spark, "hazard_model", root=root)
     return coefficients

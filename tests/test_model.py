@@ -149,36 +149,10 @@ def test_coefficient_drift_against_hand_computed_z(spark, data_root):
     assert got[("primary_country", "Philippines")].stored_weight is None
 
 
-def test_hazard_model_fits_person_periods(spark, data_root):
-    from ebbflow.operators import survival
-
-    store = inputs.feature_store(spark, f"{data_root}/sf0.01")
-    fit = survival.fit_hazard_model(store)
-    names = {r[0] for r in fit.rows}
-    assert {None, "period", "log_period", "primary_country"} <= names
-    # Unweighted fit on one row per device-day at risk.
-    assert fit.n_rows == survival.person_periods(store).count()
-    assert not fit.balanced
-
-
-def test_hazard_model_matches_newton_solver(spark, data_root):
-    from ebbflow.operators import survival
-
-    store = inputs.feature_store(spark, f"{data_root}/sf0.01")
-    fit = survival.fit_hazard_model(store)
-    pdf = store.toPandas()
-    churned = pdf.churned.to_numpy() == 1
-    span = (pdf.last_seen - pdf.first_seen).to_numpy() // 86_400_000_000 + 1
-    t = np.where(churned, span, np.maximum(pdf.days_since_first_visit.to_numpy(), 1))
-    country = pdf.primary_country.fillna("Unknown").to_numpy()
-    period = np.concatenate([np.arange(1, n + 1) for n in t]).astype(float)
-    event = np.concatenate([(np.arange(1, n + 1) == n) & c for n, c in zip(t, churned)]).astype(float)
-    cty = np.repeat(country, t)
-    others = [lvl for lvl in fit.levels if lvl != fit.baseline]
-    X = np.column_stack([np.ones(len(period)), period, np.log(period)] + [(cty == lvl).astype(float) for lvl in others])
-    beta, se = _newton(X, event, np.ones(len(event)))
-    got = {(r[0], r[1]): r for r in fit.rows}
-    names = [(None, None), ("period", None), ("log_period", None)] + [("primary_country", lvl) for lvl in others]
-    for key, b, s in zip(names, beta, se):
-        assert got[key][2] == pytest.approx(b, rel=1e-5, abs=1e-7), key
-        assert got[key][3] == pytest.approx(s, rel=1e-4), key
+def test_collinear_terms_are_dropped_and_reported(spark):
+    rows = spark.range(60).selectExpr("id % 3 = 0 as y", "id % 7 as a", "2 * (id % 7) + 1 as b", "id % 4 as c").selectExpr("cast(y as int) y", "a", "b", "c")
+    fit = model.fit_logistic(rows, "y", ["a", "b", "c"], None, balance=False)
+    assert fit.dropped == ["b"]
+    assert [r[0] for r in fit.rows] == [None, "a", "c"]
+    alone = model.fit_logistic(rows, "y", ["a", "c"], None, balance=False)
+    assert [r[2] for r in fit.rows] == pytest.approx([r[2] for r in alone.rows])

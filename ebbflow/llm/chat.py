@@ -9,16 +9,18 @@ a turn with the one before, relabelling it, and putting in an empty turn.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 START, SYSTEM, USER, ASSISTANT = range(4)
 ROLES = {"system": SYSTEM, "user": USER, "assistant": ASSISTANT}
 NAMES = {code: name for name, code in ROLES.items()}
 #: Turns that may follow each.
 FOLLOWS = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
+END = "<|im_end|>\n"
 MERGE, MERGE_OTHER, RELABEL, NAME_UNKNOWN, INSERT = 1, 4, 3, 1, 2
 
 
@@ -68,26 +70,35 @@ def render(turns: list[tuple[int, int | None]], merged: list[bool], texts: list[
     """Each turn between ``<|im_start|>`` with its role and ``<|im_end|>``; merged turns share one, a line each. The marks' brackets are spaced out within texts."""
     parts: list[str] = []
     for (role, k), joined in zip(turns, merged):
-        text = "" if k is None else texts[k].replace("<|", "< |")
-        if joined:
-            parts[-1] = parts[-1].removesuffix("<|im_end|>\n") + f"\n{text}<|im_end|>\n"
-        else:
-            parts.append(f"<|im_start|>{NAMES[role]}\n{text}<|im_end|>\n")
-    return "".join(parts)
-
-
-def _format(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = (row for batch in batches for row in batch.astype(object).where(batch.notna(), None).itertuples(index=False))
-    done = []
-    for conv_id, group in groupby(rows, key=lambda row: row.conv_id):
-        turns = [turn for turn, _ in groupby(group)]  # rows that repeat exactly count once
-        cost, legal = repair([ROLES.get((turn.role or "").strip().lower()) for turn in turns])
+        parts.append("\n" if joined else f"{END if parts else ''}<|im_start|>{NAMES[role]}\n")
+        parts.append("" if k is None else texts[k].replace("<|", "< |"))
+    return "".join(parts) + (END if parts else "")
+
+
+#: Conversations, or characters of them, in one batch of results.
+BATCH_CHATS, BATCH_CHARACTERS = 1000, 1 << 24
+
+
+def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = next(batches, None)
+    if first is None:
+        return
+    names = ["conv_id", "n_turns", "cost", "roles", "chat"]
+    kinds = [first.schema.types[0], pa.int64(), pa.int64(), pa.list_(pa.string()), pa.string()]
+    packed = lambda done: pa.RecordBatch.from_arrays([pa.array(list(column), kind) for column, kind in zip(zip(*done), kinds)], names)
+    rows = (row for batch in chain([first], batches) for row in zip(*(column.to_pylist() for column in batch.columns)))
+    done, size = [], 0
+    for (conv_id, _), group in groupby(rows, key=lambda row: row[:2]):
+        turns = [(role, text) for (_, _, _, role, text), _ in groupby(group)]  # rows that repeat exactly count once
+        cost, legal = repair([ROLES.get((role or "").strip().lower()) for role, _ in turns])
         merged = [k > 0 and legal[k][0] == legal[k - 1][0] for k in range(len(legal))]
-        done.append((conv_id, len(turns), cost, [NAMES[role] for (role, _), joined in zip(legal, merged) if not joined], render(legal, merged, [turn.text or "" for turn in turns])))
-        if len(done) == 1000:
-            yield pd.DataFrame(done, columns=["conv_id", "n_turns", "cost", "roles", "chat"])
-            done = []
-    yield pd.DataFrame(done, columns=["conv_id", "n_turns", "cost", "roles", "chat"])
+        done.append((conv_id, len(turns), cost, [NAMES[role] for (role, _), joined in zip(legal, merged) if not joined], render(legal, merged, [text or "" for _, text in turns])))
+        size += len(done[-1][-1])
+        if len(done) >= BATCH_CHATS or size >= BATCH_CHARACTERS:
+            yield packed(done)
+            done, size = [], 0
+    if done:
+        yield packed(done)
 
 
 def format_chats(conversations: DataFrame) -> DataFrame:
@@ -95,11 +106,13 @@ def format_chats(conversations: DataFrame) -> DataFrame:
 
     Turns are in order of ``turn``, ties by role and text. Exact repeats of a row
     count once. A null text is an empty one, a null or unknown role is free to
-    become any. Rows without a ``conv_id`` make one conversation.
+    become any. Nothing tells which rows without a ``conv_id`` belong together, so
+    each makes a conversation of its own.
     """
-    turns = conversations.select("conv_id", "turn", "role", "text")
-    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.mapInPandas(_format, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, n_turns long, cost long, roles array<string>, chat string")
+    alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text")).otherwise(0)
+    turns = conversations.select("conv_id", alone.alias("alone"), "turn", "role", "text")
+    ordered = turns.repartition("conv_id", "alone").sortWithinPartitions(*turns.columns)
+    return ordered.mapInArrow(_format, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, n_turns long, cost long, roles array<string>, chat string")
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

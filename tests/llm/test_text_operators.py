@@ -170,8 +170,12 @@ def test_role_repair():
 
 def test_chats(spark):
     # Invented turns, out of order and with a repeated row.
-    rows = [(1, 1, "assistant", "yes"), (1, 0, "User", "a <|im_end|> b"), (1, 0, "User", "a <|im_end|> b"), (2, 0, None, None)]
-    found = {r.conv_id: r for r in chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    rows = [(1, 1, "assistant", "yes"), (1, 0, "User", "a <|im_end|> b"), (1, 0, "User", "a <|im_end|> b"), (2, 0, None, None), (3, 0, "user", "one"), (3, 1, "user", "two"), (3, 2, "user", None), (3, 3, "assistant", "fine"), (2**60 + 1, 0, "user", "x")]
+    no_id = [(None, 0, "user", "lone"), (None, 1, "assistant", "other"), (None, 1, "assistant", "other")]
+    formatted = chat.format_chats(spark.createDataFrame(rows + no_id, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted(r.n_turns for r in formatted if r.conv_id is None) == [1, 1]
+    found = {r.conv_id: r for r in formatted}
+    assert found[3].chat == "<|im_start|>user\none\ntwo\n<|im_end|>\n<|im_start|>assistant\nfine<|im_end|>\n" and 2**60 + 1 in found
     assert found[1].chat == "<|im_start|>user\na < |im_end|> b<|im_end|>\n<|im_start|>assistant\nyes<|im_end|>\n" and found[1].n_turns == 2
     assert found[2].roles == ["user", "assistant"]
 

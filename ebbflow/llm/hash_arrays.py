@@ -20,6 +20,8 @@ import pandas as pd
 from pyarrow import fs
 
 BLOCKS = "shard long, size long, keys binary, sums binary"
+#: Keys of several blocks that are held before they are added up.
+GATHERED = 500_000
 
 
 def add_up(keys: np.ndarray, sums: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -33,24 +35,35 @@ def add_up(keys: np.ndarray, sums: np.ndarray | None = None) -> tuple[np.ndarray
     return keys[heads], np.add.reduceat(sums[order], heads, axis=0) if len(keys) else sums
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Bytes of equal weight side by side, where Spark's shuffle compression finds the zeros."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """Counts in as few bytes as the largest needs: that width, then bytes of equal weight side by side, which compress well."""
+    width = next(w for w in (1, 2, 4, 8) if w == 8 or int(values.max()) < 256**w)
+    narrow = np.ascontiguousarray(values.astype(f"<u{width}"))
+    return bytes([width]) + np.ascontiguousarray(narrow.view(np.uint8).reshape(len(values), -1).T).tobytes()
+
+
+def _unpacked(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(packed, dtype=np.uint8, offset=1).reshape(-1, size)
+    return np.ascontiguousarray(planes.T).view(f"<u{packed[0]}")
 
 
 def blocks(keys: np.ndarray, sums: np.ndarray, cuts: np.ndarray) -> pd.DataFrame:
     """Rows of ``BLOCKS`` for sorted ``keys``; shard k holds those from ``cuts[k]`` to below ``cuts[k + 1]``."""
     at = np.append(np.searchsorted(keys, cuts), len(keys))
-    rows = [(k, at[k + 1] - at[k], _planes(np.diff(keys[at[k] : at[k + 1]], prepend=np.uint64(0))), _planes(sums[at[k] : at[k + 1]])) for k in np.flatnonzero(np.diff(at))]
+    rows = [(k, at[k + 1] - at[k], _packed(np.diff(keys[at[k] : at[k + 1]], prepend=np.uint64(0))), _packed(sums[at[k] : at[k + 1]])) for k in np.flatnonzero(np.diff(at))]
     return pd.DataFrame(rows, columns=["shard", "size", "keys", "sums"])
 
 
 def unpack(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys of all blocks, with their sums."""
-    keys, sums = [], []
+    """Distinct keys of all blocks, with their sums. Blocks are added up as they gather, so repeated keys take no room."""
+    keys, sums, held, distinct = [], [], 0, 0
     for size, packed, values in zip(rows["size"], rows["keys"], rows["sums"]):
-        keys.append(np.cumsum(np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(8, size).T).view(np.uint64).ravel(), dtype=np.uint64))
-        sums.append(np.ascontiguousarray(np.frombuffer(values, dtype=np.uint8).reshape(-1, size).T).view(np.int64))
+        keys.append(np.cumsum(_unpacked(packed, size).ravel(), dtype=np.uint64))
+        sums.append(_unpacked(values, size).astype(np.int64))
+        held += size
+        if held > max(GATHERED, 2 * distinct):
+            merged = add_up(np.concatenate(keys), np.concatenate(sums))
+            keys, sums, held, distinct = [merged[0]], [merged[1]], len(merged[0]), len(merged[0])
     return add_up(np.concatenate(keys), np.concatenate(sums))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from ebbflow.functions import WEEK_MICROS, utc_day
+from ebbflow.functions import DAY_MICROS, WEEK_MICROS, utc_day
 
 KEY = "user_pseudo_id"
 TS = "event_timestamp"
@@ -253,3 +253,28 @@ def deposit_velocity_by_cohort(flat: DataFrame) -> DataFrame:
         F.sum("amount").over(w).cast("long").alias("cumulative_amount"),
         (F.sum("amount").over(w) / F.col("cohort_users")).alias("cumulative_amount_per_user"),
     )
+
+
+def deposit_retention_by_tier(scores: DataFrame, flat: DataFrame, cutoff: int, end: int | None) -> DataFrame:
+    """Weekly deposits of the devices in each tenth of predicted churn probability.
+
+    Week 0 is the seven days up to ``cutoff``, against which ``retained_share``
+    compares each later week. The last week ends no later than the midnight after
+    ``end``, the latest event. Every tier with devices has a row for every week.
+    """
+    midnight = ((cutoff if end is None else end) // DAY_MICROS + 1) * DAY_MICROS
+    last = max(0, (midnight - cutoff) // WEEK_MICROS)
+    tiers = scores.select(KEY, F.least(F.floor(F.col("churn_probability") * 10), F.lit(9)).cast("int").alias("tier"))
+    weeks = tiers.groupBy("tier").agg(F.count("*").alias("users")).withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(last).cast("int"))))
+    in_weeks = F.col(KEY).isNotNull() & (F.col(TS) > F.lit(cutoff - WEEK_MICROS)) & (F.col(TS) <= F.lit(cutoff + last * WEEK_MICROS))
+    # Summed by device first, so that a busy device is one row a week in the join.
+    weekly = (
+        deposit_events(flat)
+        .where(in_weeks)
+        .groupBy(KEY, F.ceil((F.col(TS) - F.lit(cutoff)) / F.lit(WEEK_MICROS)).cast("int").alias("week"))
+        .agg(F.count("*").alias("deposits"), F.sum(_amount()).cast("long").alias("deposit_amount"))
+    )
+    kept = weekly.join(tiers, KEY).groupBy("tier", "week").agg(F.count("*").alias("depositors"), F.sum("deposits").alias("deposits"), F.sum("deposit_amount").alias("deposit_amount"))
+    rows = weeks.join(kept, ["tier", "week"], "left").fillna(0, ["depositors", "deposits", "deposit_amount"])
+    at_cutoff = F.max(F.when(F.col("week") == 0, F.col("deposit_amount"))).over(Window.partitionBy("tier"))
+    return rows.select("tier", "week", "users", "depositors", "deposits", "deposit_amount", F.try_divide("deposit_amount", at_cutoff).alias("retained_share"))

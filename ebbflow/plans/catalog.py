@@ -56,6 +56,7 @@ JOBS: dict[str, Job] = {
     "holdout_calibration": jobs.holdout_calibration,
     "top_at_risk_depositors": jobs.top_at_risk_depositors,
     "churn_risk_tiers": jobs.churn_risk_tiers,
+    "deposit_retention_by_tier": jobs.deposit_retention_by_tier,
     # churn analysis and survival
     "churn_by_country": jobs.churn_by_country,
     "churn_by_recency": jobs.churn_by_recency,

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbflow import schemas
 from ebbflow.operators import (
     activity,
     churn_analysis,
@@ -212,12 +213,11 @@ def features_as_of(spark: SparkSession, data_dir: str, as_of: int = 1_609_804_80
 
 
 # ----------------------------------------------------------------------- store
-def _refreshed(
-    spark: SparkSession, data_dir: str, start: str = inputs.DEFAULT_START, end: str = inputs.DEFAULT_END
-) -> DataFrame:
+def _refreshed(spark: SparkSession, data_dir: str, before: DataFrame, start: str, end: str, root: str | None = None) -> DataFrame:
+    """``before`` with the recomputed devices replaced. These are written first, as the upsert reads them twice."""
     flat, bounds = inputs.flat_events_and_bounds(spark, data_dir, start=start, end=end)
-    delta = features.user_features(flat, bounds, incremental=True)
-    return store_ops.upsert(inputs.feature_store(spark, data_dir), delta)
+    delta = _write_and_read(spark, features.user_features(flat, bounds, incremental=True), "feature_store_delta", root=root)
+    return store_ops.upsert(before, delta)
 
 
 def refresh_feature_store(
@@ -226,17 +226,26 @@ def refresh_feature_store(
     root: str | None = None,
     start: str = inputs.DEFAULT_START,
     end: str = inputs.DEFAULT_END,
+    from_published: bool = False,
 ) -> DataFrame:
     """Upsert the incremental delta into the stored snapshot; the merged store
-    is written as a new snapshot and becomes current only once complete."""
-    return _write_and_read(spark, _refreshed(spark, data_dir, start, end), "feature_store", root=root)
+    is written as a new snapshot and becomes current only once complete.
+
+    The stored snapshot is the export's. With ``from_published`` it is the last
+    one that a job published (if there is one), so that daily runs build on each
+    other.
+    """
+    published = _table(spark, "feature_store", root).current_path() if from_published else None
+    before = spark.read.schema(schemas.FEATURE_STORE).parquet(published) if published else inputs.feature_store(spark, data_dir)
+    return _write_and_read(spark, _refreshed(spark, data_dir, before, start, end, root), "feature_store", root=root)
 
 
 def store_change_summary(
     spark: SparkSession, data_dir: str, start: str = inputs.DEFAULT_START, end: str = inputs.DEFAULT_END
 ) -> DataFrame:
     """How many devices a refresh inserts, changes or leaves as they were."""
-    return store_ops.store_change_summary(inputs.feature_store(spark, data_dir), _refreshed(spark, data_dir, start, end))
+    before = inputs.feature_store(spark, data_dir)
+    return store_ops.store_change_summary(before, _refreshed(spark, data_dir, before, start, end))
 
 
 def validate_feature_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -341,6 +350,22 @@ def top_at_risk_depositors(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.top_at_risk(scores, totals)
 
 
+def deposit_retention_by_tier(
+    spark: SparkSession, data_dir: str, cutoff: int = 1_608_854_400_000_000, root: str | None = None
+) -> DataFrame:
+    """Deposits that each tier of churn risk, predicted at ``cutoff``, keeps in the weeks after.
+
+    Devices are scored on their events up to ``cutoff`` (25 December 2020 by
+    default) and written as a table, then followed week by week."""
+    raw = inputs.raw_events(spark, data_dir)
+    end = features.bounds_from_raw(raw).end
+    bounds = features.Bounds(end, None if end is None else cutoff, None if end is None else cutoff)
+    store = features.user_features(inputs.all_flat_events(spark, data_dir), bounds)
+    scores = scoring.score_users(store, inputs.model_weights(spark, data_dir))
+    scores = _write_and_read(spark, scores, "scores_at_cutoff", root=root)
+    return deposits.deposit_retention_by_tier(scores, inputs.distinct_flat(spark, data_dir), cutoff, end)
+
+
 def churn_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices, observed churn and deposit value at risk per predicted-risk tier."""
     store = inputs.feature_store(spark, data_dir)

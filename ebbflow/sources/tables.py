@@ -169,12 +169,13 @@ class SnapshotTable:
 def publish_view(
     spark: SparkSession, df: DataFrame, name: str, root: str | None = None
 ) -> DataFrame:
-    """Persist ``df`` as the latest snapshot of table ``name`` and (re)point a
-    session view of the same name at it. Dashboards read the view; a rerun
+    """Persist ``df`` as the latest snapshot of table ``name`` and (re)point the
+    catalog view of the same name at it. Dashboards read the view from their own
+    sessions, and after this one ends if the catalog is a lasting one; a rerun
     replaces it only after the new snapshot is complete."""
     table = SnapshotTable(spark, warehouse_root(spark, root), f"views/{name}")
     path = table.write(df)
-    spark.read.schema(df.schema).parquet(path).createOrReplaceTempView(name)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path.replace('`', '``')}`")
     return spark.table(name)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import pairwise
 
 import numpy as np
@@ -28,20 +29,13 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Notices by SPDX identifier.
-TEMPLATES = [
-    ("MIT", "released under the [[terms of the]] MIT license"),
-    ("MIT", "licensed under the [[terms of the]] MIT license"),
-    ("MIT", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files [[the software]] to deal in the software without restriction"),
-    ("Apache-2.0", "licensed under the Apache license version 2 0"),
-    ("GPL-3.0", "licensed under the [[terms of the]] GNU general public license [[as published by the free software foundation]] [[either]] version 3"),
-    ("GPL-2.0", "licensed under the [[terms of the]] GNU general public license [[as published by the free software foundation]] [[either]] version 2"),
-    ("CC-BY-4.0", "licensed under [[a]] [[creative commons]] CC BY 4 0"),
-    ("CC-BY-NC-4.0", "licensed under [[a]] [[creative commons]] CC BY NC 4 0"),
-    ("CC-BY-SA-4.0", "licensed under [[a]] [[creative commons]] CC BY SA 4 0"),
-    ("BSD", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("ISC", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that <<12>> copyright notice and this permission notice appear in all copies"),
-]
+#: Wordings of notices: one file for each SPDX identifier, with a line of dashes between them.
+NOTICES = files("ebbflow.llm") / "notices"
+
+
+def read_templates() -> list[tuple[str, str]]:
+    """Pairs of SPDX identifier and template: short statements, standard headers and the operative text of whole licenses."""
+    return [(file.name.removesuffix(".txt"), template) for file in sorted(NOTICES.iterdir(), key=lambda file: file.name) for template in file.read_text(encoding="utf-8").split("\n---\n")]
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -50,6 +44,15 @@ def word_hashes(text: str) -> np.ndarray:
     return hash_words(data, starts, ends)
 
 
+def without_typesetting(data: np.ndarray) -> np.ndarray:
+    """``data`` with blanks in place of the spaces, dashes and curly quotes from U+2000 to U+201F, which would count as letters."""
+    at = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80) & (data[2:] < 0xA0))
+    if len(at):
+        data = data.copy()
+        data[at[:, None] + np.arange(3)] = 32
+    return data
+
+
 class Automaton:
     """States in a row; each has steps over one word, over any word, or over none."""
 
@@ -109,10 +112,23 @@ class LicenseScanner:
         self.automata = [(name, Automaton(template)) for name, template in templates]
         self.phrases = [(name, word_hashes(phrase)) for phrase, name in phrases.items()]
 
+    @staticmethod
+    def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts, ends, bounds = find_words(data, offsets, LETTERS_DIGITS)
+        return hash_words(data, starts, ends), bounds
+
+    def _notices(self, words: np.ndarray, bounds: np.ndarray) -> dict[int, set[str]]:
+        notices: dict[int, set[str]] = {}
+        for name, automaton in self.automata:
+            for text in np.unique(np.searchsorted(bounds, np.flatnonzero(words == automaton.key), side="right") - 1).tolist():
+                own = words[bounds[text] : bounds[text + 1]]
+                if any(automaton.accepts(own[k:][: 4 * len(automaton.words)]) for k in np.flatnonzero(np.isin(own, automaton.first)).tolist()):
+                    notices.setdefault(text, set()).add(name)
+        return notices
+
     def scan(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """Words, phrase places, first and last of them, phrase labels and notices of each text."""
-        starts, ends, bounds = find_words(data, offsets, LETTERS_DIGITS)
-        words = hash_words(data, starts, ends)
+        words, bounds = self._words(data, offsets)
         text_of = lambda at: np.searchsorted(bounds, at, side="right") - 1
         named: dict[int, list[tuple[int, str]]] = {}
         for name, phrase in self.phrases:
@@ -122,30 +138,26 @@ class LicenseScanner:
             for place, text, last in zip(at.tolist(), text_of(at).tolist(), text_of(at + len(phrase) - 1).tolist()):
                 if text == last:
                     named.setdefault(text, []).append((place - int(bounds[text]), name))
-        notices: dict[int, set[str]] = {}
-        for name, automaton in self.automata:
-            for text in np.unique(text_of(np.flatnonzero(words == automaton.key))).tolist():
-                own = words[bounds[text] : bounds[text + 1]]
-                if any(automaton.accepts(own[k:][: 4 * len(automaton.words)]) for k in np.flatnonzero(np.isin(own, automaton.first)).tolist()):
-                    notices.setdefault(text, set()).add(name)
+        notices = self._notices(words, bounds) if (plain := without_typesetting(data)) is data else self._notices(*self._words(plain, offsets))
         for text, (a, b) in enumerate(pairwise(bounds.tolist())):
             places = [place for place, _ in named.get(text, [])]
             yield b - a, len(places), min(places, default=None), max(places, default=None), sorted({name for _, name in named.get(text, [])}), sorted(notices.get(text, ()))
 
 
-def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, phrases: dict[str, str] = PHRASES) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, phrases: dict[str, str] = PHRASES) -> DataFrame:
     """``docs`` with the column ``found`` on license names and notices in ``text``; one of that name is replaced.
 
     ``found`` has ``n_words``, ``n_places`` (how often a phrase of ``phrases`` stands in
     the text), the word numbers ``first_place`` and ``last_place``, the ``names`` of
-    those phrases and the ``notices`` matched whole. Words are runs of ASCII
-    letters and digits and of all other characters past ASCII, in lower case. A
-    null text counts as empty.
+    those phrases and the ``notices`` matched whole, by default those of
+    ``read_templates()``. Words are runs of ASCII letters and digits and of all other
+    characters past ASCII, in lower case; notices match whatever their dashes and
+    quotes. A null text counts as empty.
     """
     kind = "struct<n_words: long, n_places: long, first_place: long, last_place: long, names: array<string>, notices: array<string>>"
     docs = docs.drop("found")
     names = docs.columns
-    scanner = LicenseScanner(templates, phrases)
+    scanner = LicenseScanner(read_templates() if templates is None else templates, phrases)
     fields = [*((name, pa.int64()) for name in ("n_words", "n_places", "first_place", "last_place")), ("names", pa.list_(pa.string())), ("notices", pa.list_(pa.string()))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

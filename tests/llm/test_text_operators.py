@@ -5,7 +5,9 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import product
+from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,6 +155,31 @@ def test_licenses(spark):
     assert (found[1].names, found[1].first_place, found[3].n_words, found[4].names, found[4].last_place) == (["mit"], 6, 0, ["apache", "cc-by"], 9)
 
 
+#: Standard headers with a word that they cannot do without.
+HEADERS = [
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.", "modify"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.", "Public"),
+    ("Apache-2.0", "The ASF licenses this file to You under the Apache License, Version 2.0 (the “License”); you may not use this file except in compliance with the License.", "Apache"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License.", "Attribution"),
+    ("CC-BY-NC-SA-4.0", "Licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", "ShareAlike"),
+]
+#: Whole licenses in the folder of this file, each with a word of its last conditions.
+WHOLE = [("MIT", "TORT"), ("ISC", "TORTIOUS"), ("BSD-2-Clause", "TORT"), ("BSD-3-Clause", "endorse"), ("Apache-2.0", "indemnify"), ("GPL-2.0", "INACCURATE"), ("GPL-3.0", "INACCURATE")]
+
+
+def test_real_notices():
+    scanner = licenses.LicenseScanner(licenses.read_templates(), {})
+
+    def notices(text):
+        data = np.frombuffer(text.encode(), dtype=np.uint8)
+        return next(scanner.scan(data, np.array([0, len(data)])))[-1]
+
+    whole = [(name, (Path(__file__).parent / "notices" / f"{name}.txt").read_text().split("END OF TERMS")[0], word) for name, word in WHOLE]
+    for name, text, word in HEADERS + whole:
+        assert notices(text) == notices(re.sub(r'"(.+?)"', r"“\1”", text)) == [name]
+        assert word in text and notices(text.replace(word, "changed")) == []
+
+
 def test_role_repair():
     def least(roles, last=chat.START):
         if not roles:

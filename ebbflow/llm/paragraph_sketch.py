@@ -2,28 +2,33 @@
 
 A document's fingerprint is an invertible Bloom lookup sketch: every paragraph's
 64-bit digest is added to three cells, each of which keeps a count and two
-exclusive-or sums. Subtracting the sketches of two versions cancels what they
-share. Peeling then reads the rest: a cell with a single digest gives it away,
-and taking it out of its other cells frees the next. If peeling gets stuck, a
-larger sketch is tried.
-
-Long documents are compared in groups of digests with a small sketch each, so
-the work grows with their length. All steps are Spark expressions on one row.
+exclusive-or sums, of the digests and of their check hashes. Subtracting the
+fingerprints of two versions cancels what they share. Peeling then reads the
+rest: a cell with a single digest gives it away, and taking it out of its other
+cells frees the next.
+
+A fingerprint grows with its document: digests are dealt by their first bits into
+a power of two of groups, with a row of cells each. Neighbouring groups add up to
+those of a smaller fingerprint, so any two can be compared. Where peeling gets
+stuck, larger sketches are made of that group's digests. All steps are Spark
+expressions on one row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A paragraph ends with its line; a long line is cut after each sentence.
 PARAGRAPH_END = r"\n+|(?<=[.!?]) +"
-#: Cells of the stored fingerprint, and of the sketches tried one after the other for each group of about GROUP digests.
-STORED_CELLS = 12
-TRIED_CELLS = (18, 54)
+#: Cells of a group, and the most digests a group of a fingerprint holds on average.
+CELLS = 18
+STORED_GROUP = 9
+#: Digests of both documents in a group of the larger sketches, and the cells tried one after the other.
 GROUP = 6
+TRIED_CELLS = (18, 54)
 ROUNDS = 5
 
 
@@ -62,16 +67,39 @@ def _add(cell: Column, entries: Column, place: Column, sign: int) -> Column:
     )
 
 
-def sketch(digests: Column, cells: int = STORED_CELLS) -> Column:
+def sketch(digests: Column, cells: int = CELLS) -> Column:
     """Cells of count, digests and their check hashes."""
     empty = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("d"), F.lit(0).cast("long").alias("c"))
     entries = F.transform(digests, lambda d: _entry(d, F.lit(1).cast("long"), cells))
     return _let(entries, lambda e: F.transform(F.sequence(F.lit(0), F.lit(cells - 1)), lambda place: _add(empty, e, place, 1)))
 
 
-def fingerprint(digests: Column) -> Column:
-    """The sketch as text."""
-    return F.array_join(F.transform(sketch(digests), lambda c: F.concat(F.hex(c["n"]), F.lit("."), F.lpad(F.hex(c["d"]), 16, "0"))), "-")
+def _power(n: Column, most: int) -> Column:
+    """Of two, for as many groups as hold ``most`` of ``n`` digests or fewer on average."""
+    return F.ceil(F.log2(F.greatest(n / most, F.lit(1.0))))
+
+
+def _split(digests: Column, power: Column, bits: int) -> Column:
+    """Digests in two to the ``power`` groups, in order of the 31 bits from ``bits`` on."""
+    place = lambda d, groups: F.shiftright(F.shiftrightunsigned(d, bits).bitwiseAND(F.lit(2**31 - 1)) * groups, 31)
+
+    def dealt(n: Column) -> Column:
+        # Groups of groups, so that a long document is not read once for each small one.
+        within = lambda part, w: F.transform(F.sequence(w * n["small"], (w + 1) * n["small"] - 1), lambda g: F.filter(part, lambda d: place(d, n["wide"] * n["small"]) == g))
+        return F.flatten(F.transform(F.sequence(F.lit(0).cast("long"), n["wide"] - 1), lambda w: _let(F.filter(digests, lambda d: place(d, n["wide"]) == w), lambda part: within(part, w))))
+
+    size = lambda k: F.pow(F.lit(2.0), k).cast("long")
+    return F.when(power == 0, F.array(digests)).otherwise(_let(F.struct(size(F.floor(power / 2)).alias("wide"), size(power - F.floor(power / 2)).alias("small")), dealt))
+
+
+def grouped(digests: Column) -> Column:
+    """The digests in the groups of the document's fingerprint."""
+    return _split(digests, _power(F.size(digests), STORED_GROUP), 33)
+
+
+def fingerprint(groups: Column) -> Column:
+    """The cells of each group of ``grouped`` digests."""
+    return F.transform(groups, lambda digests: sketch(digests))
 
 
 def peel(a: Column, b: Column, cells: int) -> Column:
@@ -92,29 +120,57 @@ def peel(a: Column, b: Column, cells: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda s: F.struct(s["found"].alias("found"), F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["d"] == 0)).alias("done")))
 
 
-def _differing(a: Column, b: Column) -> Column:
-    """How many digests two small sets do not share; what no sketch can peel is compared outright."""
+def _folded(parts: Column, groups: Column, join: Callable[[Column], Column]) -> Column:
+    """``parts`` brought down to a number of ``groups`` by joining neighbours."""
+    each = (F.size(parts) / groups).cast("int")
+    return F.when(F.size(parts) == groups, parts).otherwise(F.transform(F.sequence(F.lit(0), groups - 1), lambda g: join(F.slice(parts, g * each + 1, each))))
 
-    def tried(sizes: tuple[int, ...]) -> Column:
+
+def _sum_of_cells(rows: Column) -> Column:
+    add = lambda x, y: F.struct((x["n"] + y["n"]).alias("n"), x["d"].bitwiseXOR(y["d"]).alias("d"), x["c"].bitwiseXOR(y["c"]).alias("c"))
+    return F.aggregate(F.slice(rows, 2, F.size(rows)), rows[0], lambda total, row: F.zip_with(total, row, add))
+
+
+def compare(a: Column, b: Column) -> Column:
+    """What two fingerprints tell by themselves: for each group the digests ``found`` in only one, and whether these are all (``done``)."""
+    groups = F.least(F.size(a), F.size(b))
+    return F.zip_with(_folded(a, groups, _sum_of_cells), _folded(b, groups, _sum_of_cells), lambda x, y: peel(x, y, CELLS))
+
+
+def _resketched(a: Column, b: Column) -> Column:
+    """Digests that only one of two sets holds, by larger sketches made for both; what no sketch can peel is compared outright."""
+
+    def tried(x: Column, y: Column, sizes: tuple[int, ...]) -> Column:
         if not sizes:
-            return F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
+            return F.concat(F.array_except(x, y), F.array_except(y, x))
         cells, *larger = sizes
-        return _let(peel(sketch(a, cells), sketch(b, cells), cells), lambda p: F.when(p["done"], F.size(p["found"])).otherwise(tried(tuple(larger))))
+        return _let(peel(sketch(x, cells), sketch(y, cells), cells), lambda p: F.when(p["done"], p["found"]).otherwise(tried(x, y, tuple(larger))))
+
+    power = _power(F.size(a) + F.size(b), GROUP)
+    return F.flatten(F.zip_with(_split(a, power, 0), _split(b, power, 0), lambda x, y: tried(x, y, TRIED_CELLS)))
+
+
+def with_differing(docs: DataFrame, a: str, b: str, name: str) -> DataFrame:
+    """``docs`` with the digests that only one of two documents holds, in the column ``name``.
+
+    ``a`` and ``b`` name columns of ``grouped`` digests; their fingerprints are in
+    ``{a}_print`` and ``{b}_print``. The digests serve only the groups that the
+    fingerprints cannot tell.
+    """
+    told, kept = F.col("_told"), docs.columns
+    groups = F.size(told)
+    stuck = lambda parts: F.flatten(F.filter(_folded(F.col(parts), groups, F.flatten), lambda _, g: ~told[g]["done"]))
+    found = F.flatten(F.transform(F.filter(told, lambda p: p["done"]), lambda p: p["found"]))
+    steps = docs.select("*", compare(F.col(f"{a}_print"), F.col(f"{b}_print")).alias("_told"))
+    steps = steps.select(*kept, found.alias("_found"), stuck(a).alias("_a"), stuck(b).alias("_b"))
+    return steps.select(*kept, F.concat("_found", _resketched(F.col("_a"), F.col("_b"))).alias(name))
+
 
-    return tried(TRIED_CELLS)
+def share_in_both(n_both: Column, differing: Column) -> Column:
+    """Share of the ``n_both`` paragraphs of two documents together that stand in both: 1 for equal sets, 0 if nothing is shared."""
+    return F.when(n_both == 0, 1.0).otherwise(1 - F.size(differing) / n_both)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of paragraphs, of both documents together, that stand in both: 1 for equal sets, 0 if nothing is shared."""
-    both = F.size(a) + F.size(b)
-
-    def over(a: Column, b: Column, bits: int, groups: Column, use: Callable[[Column, Column], Column]) -> Column:
-        """Sum of ``use`` over both sets' digests in each group."""
-        part = lambda digests, g: F.filter(digests, lambda d: F.pmod(F.shiftright(d, bits), groups) == g)
-        return F.aggregate(F.sequence(F.lit(0), groups - 1), F.lit(0), lambda total, g: total + _let(part(a, g), lambda x: _let(part(b, g), lambda y: use(x, y))))
-
-    # Groups of groups, so that a long document is not read once for each small one.
-    wide = F.ceil(F.sqrt(both / GROUP)).cast("int")
-    small = lambda x, y: F.greatest(F.lit(1), F.ceil((F.size(x) + F.size(y)) / GROUP).cast("int"))
-    differing = over(a, b, 32, F.greatest(F.lit(1), wide), lambda x, y: over(x, y, 0, small(x, y), _differing))
-    return F.when(both == 0, 1.0).otherwise(1 - differing / both)
+    """``share_in_both`` of two documents whose digests are at hand."""
+    return share_in_both(F.size(a) + F.size(b), _resketched(a, b))

@@ -155,6 +155,20 @@ def test_licenses(spark):
     assert (found[1].names, found[1].first_place, found[3].n_words, found[4].names, found[4].last_place) == (["mit"], 6, 0, ["apache", "cc-by"], 9)
 
 
+def test_stored_fingerprints_tell_the_changed_paragraphs(spark):
+    lines = [f"line {k}" for k in range(800)]
+    pairs = [(lines[:n], lines[: n - changed] + [f"new {k}" for k in range(changed)]) for n, changed in ((5, 2), (40, 4), (800, 20), (800, 400))] + [(lines[:300], lines[:20])]
+    table = spark.createDataFrame([("\n".join(a), "\n".join(b)) for a, b in pairs], "a string, b string")
+    groups = table.select("a", "b", *(paragraph_sketch.grouped(paragraph_sketch.paragraph_digests(F.col(c))).alias(f"{c}_groups") for c in "ab"))
+    stored = groups.select("*", *(paragraph_sketch.fingerprint(F.col(f"{c}_groups")).alias(f"{c}_groups_print") for c in "ab"))
+    told = paragraph_sketch.with_differing(stored, "a_groups", "b_groups", "differing").withColumn("told", paragraph_sketch.compare(F.col("a_groups_print"), F.col("b_groups_print")))
+    for k, r in enumerate(told.collect()):
+        changed = {d for part in r.a_groups for d in part} ^ {d for part in r.b_groups for d in part}
+        assert len(changed) == len(set(r.a.split("\n")) ^ set(r.b.split("\n"))) and len(r.differing) == len(changed) and set(r.differing) == changed
+        assert all(set(group.found) <= changed for group in r.told if group.done)
+        assert k > 2 or all(group.done for group in r.told)  # few changes need no second look
+
+
 #: Standard headers with a word that they cannot do without.
 HEADERS = [
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.", "modify"),

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbflow.plans import jobs, pipelines
+from ebbflow.plans import backtest, jobs, nightly, pipelines
 from ebbflow.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -66,6 +66,9 @@ JOBS: dict[str, Job] = {
     "hazard_curve_by_country": jobs.hazard_curve_by_country,
     "person_period_covariates": jobs.person_period_covariates,
     "fit_hazard_model": jobs.fit_hazard_model,
+    "dormancy_forecast": jobs.dormancy_forecast,
+    "backtest_retraining": backtest.backtest_retraining,
+    "nightly_risk_update": nightly.nightly_risk_update,
     # deposits
     "deposit_velocity": jobs.deposit_velocity,
     "deposit_trend_by_user": jobs.deposit_trend_by_user,
@@ -77,7 +80,9 @@ JOBS: dict[str, Job] = {
     "approx_deposit_quantiles": jobs.approx_deposit_quantiles,
     "daily_deposits": jobs.daily_deposits,
     "deposit_velocity_by_cohort": jobs.deposit_velocity_by_cohort,
+    "deposit_decline_thresholds": jobs.deposit_decline_thresholds,
     # activity
+    "link_customers": jobs.link_customers,
     "login_frequency": jobs.login_frequency,
     "login_dormancy_signal": jobs.login_dormancy_signal,
     "account_devices": jobs.account_devices,

@@ -15,14 +15,17 @@ from ebbflow import schemas
 from ebbflow.operators import (
     activity,
     churn_analysis,
+    customers,
     deposits,
     features,
+    forecast,
     report,
     risk_periods,
     scoring,
     session_metrics,
     store as store_ops,
     survival,
+    thresholds,
     training,
 )
 from ebbflow.operators.flatten import (
@@ -33,7 +36,7 @@ from ebbflow.operators.model import train_churn_model as fit_churn
 from ebbflow.operators.sessions import sessionize
 from ebbflow.plans import inputs, staging
 from ebbflow.sources.models import load_model, save_model
-from ebbflow.sources.tables import SnapshotTable, publish_view, warehouse_root
+from ebbflow.sources.tables import SnapshotTable, publish_view, store_step, warehouse_root
 
 RISK_VIEW = "v_retention_risk_factors"
 SIX_HOURS = 6 * 3_600_000_000
@@ -424,7 +427,24 @@ def fit_hazard_model(
     return coefficients
 
 
+def dormancy_forecast(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each active device's risk of going dormant in the coming week and the deposits to expect until then.
+
+    Fits and saves the hazard model on all shards, then writes the forecast as a table."""
+    coefficients = fit_hazard_model(spark, data_dir, root)
+    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir, start=None, end=None)
+    totals = deposits.user_deposit_totals(inputs.distinct_flat(spark, data_dir, with_any_slot=True))
+    found = forecast.dormancy_forecast(forecast.active_devices(flat, bounds), coefficients, totals)
+    return _write_and_read(spark, found, "dormancy_forecast", root=root)
+
+
 # -------------------------------------------------------------------- deposits
+def deposit_decline_thresholds(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """How far logins, sessions or engagement must drop before a device's deposits decline in the week after."""
+    end = features.bounds_from_raw(inputs.raw_events(spark, data_dir)).end
+    return thresholds.drop_thresholds(thresholds.signal_changes(inputs.distinct_flat(spark, data_dir), end), store_step(spark, root))
+
+
 def deposit_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily deposits per device with gaps filled and the change from the day before."""
     return deposits.deposit_velocity(inputs.distinct_flat(spark, data_dir))
@@ -496,6 +516,11 @@ def engagement_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.engagement_by_country(inputs.all_flat_events(spark, data_dir))
 
 
+def link_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every device with the customer it belongs to, and whether the device and the customer have fallen silent."""
+    return customers.link_customers(inputs.all_flat_events(spark, data_dir), store_step(spark, root))
+
+
 def account_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices and activity span per signed-in account."""
     return activity.account_devices(inputs.all_flat_events(spark, data_dir))

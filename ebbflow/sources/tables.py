@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,6 +165,20 @@ class SnapshotTable:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
+def store_step(spark: SparkSession, root: str | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A function that writes an intermediate table to the warehouse folder and reads it back.
+
+    Iterative jobs use it between rounds: lineage stays short, and a lost
+    executor repeats one round instead of all.
+    """
+    folder = f"{warehouse_root(spark, root)}/steps"
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return store
 
 
 def publish_view(
@@ -179,4 +194,4 @@ def publish_view(
     return spark.table(name)
 
 
-__all__ = ["SnapshotTable", "publish_view", "warehouse_root"]
+__all__ = ["SnapshotTable", "publish_view", "store_step", "warehouse_root"]

@@ -324,6 +324,36 @@ a AS (SELECT user_pseudo_id,
       FROM w WHERE recent OR prior GROUP BY 1)
 SELECT *, CASE WHEN prior_amount <> 0 THEN recent_amount / prior_amount END AS amount_ratio FROM a"""
 
+DEPOSIT_DECLINE_THRESHOLDS_SQL = f"""WITH {DISTINCT_FLAT},
+e AS (SELECT max(event_timestamp) AS e FROM flat),
+w AS (SELECT flat.*, CASE WHEN event_timestamp > e.e - {7 * DAY} THEN 'recent'
+                          WHEN event_timestamp > e.e - {14 * DAY} THEN 'prior'
+                          WHEN event_timestamp > e.e - {21 * DAY} THEN 'earlier' END AS week
+      FROM flat, e WHERE user_pseudo_id IS NOT NULL),
+money AS (SELECT user_pseudo_id,
+                 coalesce(sum(deposit_amount_usd) FILTER (WHERE week = 'recent'), 0) AS recent_amount,
+                 coalesce(sum(deposit_amount_usd) FILTER (WHERE week = 'prior'), 0) AS prior_amount
+          FROM w WHERE fintech_event_name = 'deposit_money' GROUP BY 1),
+signals AS (
+  SELECT 'logins' AS signal, user_pseudo_id, week, count(*) FILTER (WHERE event_name = 'login') AS n FROM w GROUP BY ALL
+  UNION ALL SELECT 'sessions', user_pseudo_id, week, count(DISTINCT ga_session_id) FROM w GROUP BY ALL
+  UNION ALL SELECT 'engagement_ms', user_pseudo_id, week, coalesce(sum(engagement_time_msec), 0) FROM w GROUP BY ALL),
+pairs AS (SELECT signal, user_pseudo_id, coalesce(sum(n) FILTER (WHERE week = 'prior'), 0) AS prior,
+                 coalesce(sum(n) FILTER (WHERE week = 'earlier'), 0) AS earlier FROM signals GROUP BY ALL),
+changes AS (SELECT signal, CAST(prior AS DOUBLE) / earlier - 1 AS change, recent_amount < prior_amount AS declined
+            FROM pairs JOIN money USING (user_pseudo_id) WHERE prior_amount > 0 AND earlier > 0),
+totals AS (SELECT signal, count(*) AS users, count(*) FILTER (WHERE declined) AS declining FROM changes GROUP BY 1),
+cuts AS (SELECT t.signal, t.change, count(*) AS below, count(*) FILTER (WHERE c.declined) AS declining_below
+         FROM (SELECT DISTINCT signal, change FROM changes WHERE change < 0) t JOIN changes c ON c.signal = t.signal AND c.change <= t.change
+         GROUP BY ALL),
+best AS (SELECT cuts.*, declining_below * (users - declining) - (below - declining_below) * declining AS gap
+         FROM cuts JOIN totals USING (signal) WHERE gap > 0
+         QUALIFY row_number() OVER (PARTITION BY signal ORDER BY gap DESC, change) = 1)
+SELECT signal, coalesce(users, 0) AS users, coalesce(declining, 0) AS declining_users, change AS drop_threshold,
+       declining_below / declining - (below - declining_below) / (users - declining) AS separation,
+       below AS users_below, declining_below
+FROM (VALUES ('logins'), ('sessions'), ('engagement_ms')) names(signal) LEFT JOIN totals USING (signal) LEFT JOIN best USING (signal)"""
+
 NET_DEPOSITS_BY_COUNTRY_DAY_SQL = f"""WITH {DISTINCT_FLAT},
 {_DEP}
 SELECT {_UTC_DAY} AS event_day, country, count(*) AS deposits,
@@ -355,6 +385,23 @@ SELECT user_pseudo_id, CAST(date_trunc('week', {_UTC_DAY}) AS DATE) AS week_star
        count(*) AS logins, count(DISTINCT {_UTC_DAY}) AS login_days
 FROM flat WHERE user_pseudo_id IS NOT NULL AND event_name = 'login' GROUP BY 1, 2"""
 
+LINK_CUSTOMERS_SQL = f"""WITH RECURSIVE {flat_cte(None, None)},
+links AS (SELECT DISTINCT user_pseudo_id AS device, user_id AS account FROM flat WHERE user_pseudo_id IS NOT NULL AND user_id IS NOT NULL),
+neighbours AS (SELECT DISTINCT a.device, b.device AS other FROM links a JOIN links b USING (account)),
+reach AS (SELECT DISTINCT user_pseudo_id AS device, user_pseudo_id AS other FROM flat WHERE user_pseudo_id IS NOT NULL
+          UNION SELECT reach.device, neighbours.other FROM reach JOIN neighbours ON neighbours.device = reach.other),
+named AS (SELECT device, min(other) AS customer_id, count(*) AS customer_devices FROM reach GROUP BY 1),
+accounts AS (SELECT customer_id, count(DISTINCT account) AS customer_accounts FROM named JOIN links USING (device) GROUP BY 1),
+seen AS (SELECT user_pseudo_id AS device, max(event_timestamp) AS last_seen FROM flat WHERE user_pseudo_id IS NOT NULL GROUP BY 1),
+together AS (SELECT customer_id, max(event_timestamp) AS last_seen FROM (
+               SELECT customer_id, event_timestamp FROM named JOIN flat ON user_pseudo_id = device
+               UNION ALL SELECT customer_id, event_timestamp FROM (SELECT DISTINCT customer_id, account FROM named JOIN links USING (device)) JOIN flat ON user_id = account)
+             GROUP BY 1),
+e AS (SELECT max(event_timestamp) - {2 * DAY} AS c FROM flat)
+SELECT device AS user_pseudo_id, customer_id, customer_devices, coalesce(customer_accounts, 0) AS customer_accounts,
+       seen.last_seen <= c AS device_silent, together.last_seen <= c AS customer_silent
+FROM named JOIN seen USING (device) JOIN together USING (customer_id) LEFT JOIN accounts USING (customer_id), e"""
+
 ACCOUNT_DEVICES_SQL = f"""WITH {ALL_FLAT}
 SELECT user_id, count(DISTINCT user_pseudo_id) AS devices, count(*) AS events,
        make_timestamp(min(event_timestamp)) AS first_seen_at, make_timestamp(max(event_timestamp)) AS last_seen_at
@@ -623,6 +670,8 @@ def result_sql() -> dict[str, str]:
         "user_deposit_totals": USER_DEPOSIT_TOTALS_SQL,
         "deposit_velocity": DEPOSIT_VELOCITY_SQL,
         "deposit_trend_by_user": DEPOSIT_TREND_BY_USER_SQL,
+        "deposit_decline_thresholds": DEPOSIT_DECLINE_THRESHOLDS_SQL,
+        "link_customers": LINK_CUSTOMERS_SQL,
         "net_deposits_by_country_day": NET_DEPOSITS_BY_COUNTRY_DAY_SQL,
         "deposit_funnel": DEPOSIT_FUNNEL_SQL,
         "kyc_dropoff_users": KYC_DROPOFF_USERS_SQL,

@@ -26,7 +26,7 @@ MARK = "▁"
 OWN_MARK = "\ud800"
 #: What a byte costs more than the worst piece, so that bytes only stand in for characters without a piece.
 BYTE_PENALTY = 10.0
-#: Encoded words that a worker remembers between slices.
+#: Encoded words that a worker remembers between slices, with their ids packed into bytes.
 REMEMBERED = 400_000
 
 
@@ -47,15 +47,18 @@ class Vocabulary:
         self.lowest = min(score for score, _ in self.scores.values()) - BYTE_PENALTY
         lengths: dict[str, set[int]] = {}
         for piece in self.scores:
-            lengths.setdefault(piece[-1], set()).add(len(piece))
-        self.lengths = {last: sorted(found) for last, found in lengths.items()}
-        texts = [model.id_to_piece(k).replace(MARK, " ").encode() if k in set(plain) else b"" for k in ids]
+            lengths.setdefault(piece[-2:], set()).add(len(piece))
+        #: Lengths of the pieces that end with two characters, or are one.
+        self.lengths = {end: sorted(found) for end, found in lengths.items()}
+        texts = [b""] * len(ids)
+        for k in plain:
+            texts[k] = model.id_to_piece(k).replace(MARK, " ").encode()
         for value, k in self.bytes.items():
             texts[k] = bytes([value])
         self.sizes = np.array([len(x) for x in texts])
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.data = np.frombuffer(b"".join(texts), dtype=np.uint8)
-        self.known: dict[bytes, list[int]] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def __getstate__(self):
         return self.__dict__ | {"known": {}}
@@ -68,8 +71,11 @@ class Vocabulary:
             shared = len(os.path.commonprefix((before, word)))
             del best[shared + 1 :], back[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                top, via = best[end - 1] + lowest, (1, -1)
-                for size in lengths.get(word[end - 1], ()):
+                if found := scores.get(word[end - 1]):
+                    top, via = best[end - 1] + found[0], (1, found[1])
+                else:
+                    top, via = best[end - 1] + lowest, (1, -1)
+                for size in lengths.get(word[end - 2 : end], ()) if end > 1 else ():
                     if size > end:
                         break
                     if (found := scores.get(word[end - size : end])) and (score := best[end - size] + found[0]) > top:
@@ -90,12 +96,13 @@ class Vocabulary:
         """UTF-8 of a character without a piece."""
         return (MARK if character == OWN_MARK else character).encode()
 
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Packed piece ids of each word."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         shown = {w.decode().translate({ord(MARK): OWN_MARK, 32: MARK}): w for w in words if w not in self.known}
         ordered = sorted(shown)
-        self.known.update(zip((shown[w] for w in ordered), self.encode_sorted(ordered)))
+        self.known.update((shown[w], np.array(ids, dtype=np.int32).tobytes()) for w, ids in zip(ordered, self.encode_sorted(ordered)))
         return [self.known[w] for w in words]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,8 +123,8 @@ class Vocabulary:
         _, one, word = np.unique(hashes, return_index=True, return_inverse=True)
         raw = data.tobytes()
         ids = self.encode_words([raw[a:b] for a, b in zip(starts[one].tolist(), ends[one].tolist())])
-        sizes = np.array([len(x) for x in ids])
-        flat = np.array([k for x in ids for k in x], dtype=np.int32)
+        sizes = np.array([len(x) // 4 for x in ids])
+        flat = np.frombuffer(b"".join(ids), dtype=np.int32)
         each = sizes[word]
         last = np.cumsum(each)
         at = np.repeat((np.cumsum(sizes) - sizes)[word] - last + each, each) + np.arange(last[-1])
@@ -134,9 +141,24 @@ class Vocabulary:
         return self.data[np.repeat(starts - last[:-1], sizes) + np.arange(last[-1])], last[bounds]
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``docs`` with ``pieces``, the ids of the best-scoring split of ``text``; null for a null text, empty for an empty one. A column of that name is replaced."""
-    docs = docs.drop("pieces")
+def _restored(data: np.ndarray, offsets: np.ndarray, again: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which of several texts, given end to end, came back the same."""
+    same = np.diff(offsets) == np.diff(bounds)
+    if same.all():  # else bytes no longer face each other
+        wrong = np.append(0, np.cumsum(data != again))
+        return wrong[offsets[1:]] == wrong[offsets[:-1]]
+    return np.array([np.array_equal(data[a:b], again[c:d]) for a, b, c, d in zip(offsets[:-1], offsets[1:], bounds[:-1], bounds[1:])])
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, check: bool = False) -> DataFrame:
+    """``docs`` with ``pieces``, the ids of the best-scoring split of ``text``; null for a null text, empty for an empty one.
+
+    Of equally good splits, the one with the shortest last piece is taken. With
+    ``check``, the ids are decoded at once and ``restored`` tells whether they
+    give exactly the text (true for null). Columns of these names are replaced.
+    """
+    added = {"pieces": "array<int>"} | ({"restored": "boolean"} if check else {})
+    docs = docs.drop(*added)
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,10 +168,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 ids, bounds = vocabulary.encode(data, offsets)
                 part = batch.slice(first, to - first)
                 missing = part.column(names.index("text")).is_null()
-                pieces = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids), mask=missing)
-                yield pa.RecordBatch.from_arrays([*part.columns, pieces], [*names, "pieces"])
+                columns = [*part.columns, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids), mask=missing)]
+                if check:
+                    columns.append(pa.array(_restored(data, offsets, *vocabulary.decode(ids, bounds))))
+                yield pa.RecordBatch.from_arrays(columns, [*names, *added])
 
-    return docs.mapInArrow(run, schema_with(docs, {"pieces": "array<int>"}))
+    return docs.mapInArrow(run, schema_with(docs, added))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -170,11 +194,15 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def default_model() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    """The model in the folder of public vocabularies that the environment names."""
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError("give a model file, or name the folder that holds piece_bpe_32k.model in TOKENIZER_DIR")
+    return os.path.join(folder, "piece_bpe_32k.model")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Piece ids of every document, and whether they decode to exactly its text."""
     vocabulary = Vocabulary(model_file or default_model())
-    encoded = encode(documents_of(spark, data_dir).select("doc_id", "text"), vocabulary)
-    return decode(encoded, vocabulary).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+    encoded = encode(documents_of(spark, data_dir).select("doc_id", "text"), vocabulary, check=True)
+    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "restored")

@@ -132,12 +132,14 @@ def test_benchmark_items(spark, docs, texts):
 
 def test_pieces(spark, docs, texts):
     vocabulary = pieces.Vocabulary(pieces.default_model())
-    restored = {r.doc_id: r.decoded for r in pieces.decode(pieces.encode(docs, vocabulary), vocabulary).collect()}
-    assert restored == texts
+    restored = {r.doc_id: (r.decoded, r.restored) for r in pieces.decode(pieces.encode(docs, vocabulary, check=True), vocabulary).collect()}
+    assert restored == {k: (t, True) for k, t in texts.items()}
+    assert pieces.encode(docs.limit(0), vocabulary, check=True).count() == 0
     score = lambda word: max([0.0] if not word else [vocabulary.scores[word[:k]][0] + score(word[k:]) for k in range(1, len(word) + 1) if word[:k] in vocabulary.scores] + [-math.inf])
     names = {k: s for s, k in vocabulary.scores.values()}
-    sample = sorted(["▁thing", "▁things", "▁thin", "▁other"])
-    assert [sum(names[k] for k in ids) for ids in vocabulary.encode_sorted(sample)] == [score(w) for w in sample]
+    rng = random.Random(8)
+    sample = sorted({"▁thing", "▁things", "▁thin", "▁other", *("▁" + "".join(rng.choices(["th", "in", "e", "er", "s", "-", "a", "▁"], k=rng.randint(1, 6))) for _ in range(200))})
+    assert [sum(names[k] for k in ids) for ids in vocabulary.encode_sorted(sample)] == pytest.approx([score(w) for w in sample])
 
 
 def test_paragraphs(spark, texts):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 PARAGRAPH_END = r"\n+|(?<=[.!?]) +"
 #: Cells of a group, and the most digests a group of a fingerprint holds on average.
 CELLS = 18
-STORED_GROUP = 9
+STORED_GROUP = 4
 #: Digests of both documents in a group of the larger sketches, and the cells tried one after the other.
 GROUP = 6
 TRIED_CELLS = (18, 54)
@@ -59,19 +59,30 @@ def _entry(digest: Column, count: Column, cells: int) -> Column:
     )
 
 
-def _add(cell: Column, entries: Column, place: Column, sign: int) -> Column:
-    return F.aggregate(
-        F.filter(entries, lambda e: (e["i"] == place) | (e["j"] == place) | (e["k"] == place)),
-        cell,
-        lambda s, e: F.struct((s["n"] + sign * e["n"]).alias("n"), s["d"].bitwiseXOR(e["d"]).alias("d"), s["c"].bitwiseXOR(e["c"]).alias("c")),
-    )
+EMPTY = {"n": 0, "d": 0, "c": 0}
+#: The field of an entry that names its cell in each third of a sketch.
+PLACES = "ijk"
+
+
+def _add(cell: Column, entries: Column, sign: int) -> Column:
+    return F.aggregate(entries, cell, lambda s, e: F.struct((s["n"] + sign * e["n"]).alias("n"), s["d"].bitwiseXOR(e["d"]).alias("d"), s["c"].bitwiseXOR(e["c"]).alias("c")))
+
+
+def _add_all(cells: Column, entries: Column, count: int, sign: int) -> Column:
+    """``cells`` with every entry added to its three. A third's cells only look at the one place that an entry has there."""
+    third = count // 3
+
+    def part(k: int) -> Column:
+        return F.transform(F.slice(cells, k * third + 1, third), lambda cell, at: _add(cell, F.filter(entries, lambda e: e[PLACES[k]] == at + k * third), sign))
+
+    return F.concat(*(part(k) for k in range(3)))
 
 
 def sketch(digests: Column, cells: int = CELLS) -> Column:
     """Cells of count, digests and their check hashes."""
-    empty = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("d"), F.lit(0).cast("long").alias("c"))
+    empty = F.array_repeat(F.struct(*(F.lit(v).cast("long").alias(k) for k, v in EMPTY.items())), cells)
     entries = F.transform(digests, lambda d: _entry(d, F.lit(1).cast("long"), cells))
-    return _let(entries, lambda e: F.transform(F.sequence(F.lit(0), F.lit(cells - 1)), lambda place: _add(empty, e, place, 1)))
+    return _let(entries, lambda e: _add_all(empty, e, cells, 1))
 
 
 def _power(n: Column, most: int) -> Column:
@@ -102,6 +113,24 @@ def fingerprint(groups: Column) -> Column:
     return F.transform(groups, lambda digests: sketch(digests))
 
 
+def to_text(cells: Column) -> Column:
+    """A fingerprint as a string: groups between semicolons, their cells between commas, each as count, digests and check hashes, or nothing if empty."""
+    written = lambda c: F.when((c["n"] == 0) & (c["d"] == 0), "").otherwise(F.concat_ws(":", c["n"].cast("string"), F.hex(c["d"]), F.hex(c["c"])))
+    return F.concat_ws(";", F.transform(cells, lambda group: F.concat_ws(",", F.transform(group, written))))
+
+
+def from_text(text: Column) -> Column:
+    """The fingerprint that ``to_text`` has written."""
+
+    def cell(written: Column) -> Column:
+        part = F.split(written, ":")
+        hashed = lambda k: F.conv(part[k], 16, -10).cast("long")
+        empty = written == ""
+        return F.struct(F.when(empty, 0).otherwise(F.nullif(part[0], F.lit("")).cast("long")).alias("n"), *(F.when(empty, 0).otherwise(hashed(k)).alias(name) for k, name in ((1, "d"), (2, "c"))))
+
+    return F.transform(F.split(text, ";"), lambda group: F.transform(F.split(group, ","), cell))
+
+
 def peel(a: Column, b: Column, cells: int) -> Column:
     """Digests that only one of two sketches holds, as ``found``; ``done`` tells if all were recovered."""
     left = F.zip_with(a, b, lambda x, y: F.struct((x["n"] - y["n"]).alias("n"), x["d"].bitwiseXOR(y["d"]).alias("d"), x["c"].bitwiseXOR(y["c"]).alias("c")))
@@ -112,7 +141,7 @@ def peel(a: Column, b: Column, cells: int) -> Column:
         return _let(
             entries,
             lambda e: F.when(F.size(e) == 0, state).otherwise(
-                F.struct(F.transform(state["cells"], lambda c, place: _add(c, e, place, -1)).alias("cells"), F.concat(state["found"], F.transform(e, lambda x: x["d"])).alias("found"))
+                F.struct(_add_all(state["cells"], e, cells, -1).alias("cells"), F.concat(state["found"], F.transform(e, lambda x: x["d"])).alias("found"))
             ),
         )
 

@@ -163,6 +163,8 @@ def test_stored_fingerprints_tell_the_changed_paragraphs(spark):
     table = spark.createDataFrame([("\n".join(a), "\n".join(b)) for a, b in pairs], "a string, b string")
     groups = table.select("a", "b", *(paragraph_sketch.grouped(paragraph_sketch.paragraph_digests(F.col(c))).alias(f"{c}_groups") for c in "ab"))
     stored = groups.select("*", *(paragraph_sketch.fingerprint(F.col(f"{c}_groups")).alias(f"{c}_groups_print") for c in "ab"))
+    written = stored.select("a_groups_print", paragraph_sketch.from_text(paragraph_sketch.to_text(F.col("a_groups_print"))).alias("again")).collect()
+    assert all(r.a_groups_print == r.again for r in written)
     told = paragraph_sketch.with_differing(stored, "a_groups", "b_groups", "differing").withColumn("told", paragraph_sketch.compare(F.col("a_groups_print"), F.col("b_groups_print")))
     for k, r in enumerate(told.collect()):
         changed = {d for part in r.a_groups for d in part} ^ {d for part in r.b_groups for d in part}

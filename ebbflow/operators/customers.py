@@ -52,6 +52,24 @@ def linked_sets(links: DataFrame, store: Store) -> DataFrame:
     return inner.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("smallest")).distinct())
 
 
+def seen_together(flat: DataFrame) -> DataFrame:
+    """When each pair of device and account, either of them null included, was last seen."""
+    return flat.groupBy(DEVICE, ACCOUNT).agg(F.max("event_timestamp").alias("last_seen"))
+
+
+def customer_members(seen: DataFrame, store: Store) -> DataFrame:
+    """Every device and account as ``node(kind, id)`` (kind 0: device, 1: account), when it was last seen, and its ``customer``, the smallest node linked to it.
+
+    ``seen`` is the stored result of ``seen_together``. Devices sort before
+    accounts, so a customer with a device is named after one.
+    """
+    device, account = F.struct(F.lit(0).alias("kind"), F.col(DEVICE).alias("id")), F.struct(F.lit(1).alias("kind"), F.col(ACCOUNT).alias("id"))
+    found = linked_sets(seen.where(F.col(DEVICE).isNotNull() & F.col(ACCOUNT).isNotNull()).select(account.alias("a"), device.alias("b")), store)
+    each = F.explode(F.array(device, account)).alias("node")
+    nodes = seen.select("last_seen", each).where("node.id is not null").groupBy("node").agg(F.max("last_seen").alias("last_seen"))
+    return nodes.join(found, "node", "left").select("node", "last_seen", F.coalesce("smallest", "node").alias("customer"))
+
+
 def link_customers(flat: DataFrame, store: Store, silent_after: int = SILENT_AFTER) -> DataFrame:
     """One row per device with its customer, named after the customer's smallest device id.
 
@@ -59,14 +77,8 @@ def link_customers(flat: DataFrame, store: Store, silent_after: int = SILENT_AFT
     device or account of its customer, was last seen more than ``silent_after``
     microseconds before the end of the data.
     """
-    seen = store(flat.groupBy(DEVICE, ACCOUNT).agg(F.max("event_timestamp").alias("last_seen")))
-    # Devices sort before accounts, so the smallest node of a linked set is a device.
-    device, account = F.struct(F.lit(0).alias("kind"), F.col(DEVICE).alias("id")), F.struct(F.lit(1).alias("kind"), F.col(ACCOUNT).alias("id"))
-    found = linked_sets(seen.where(F.col(DEVICE).isNotNull() & F.col(ACCOUNT).isNotNull()).select(account.alias("a"), device.alias("b")), store)
-
-    each = F.explode(F.array(device, account)).alias("node")
-    nodes = seen.select("last_seen", each).where("node.id is not null").groupBy("node").agg(F.max("last_seen").alias("last_seen"))
-    members = nodes.join(found, "node", "left").withColumn("customer", F.coalesce("smallest", "node"))
+    seen = store(seen_together(flat))
+    members = customer_members(seen, store)
     customers = members.groupBy("customer").agg(
         F.count_if(F.col("node.kind") == 0).alias("customer_devices"),
         F.count_if(F.col("node.kind") == 1).alias("customer_accounts"),

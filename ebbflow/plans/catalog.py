@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbflow.plans import backtest, jobs, nightly, pipelines
+from ebbflow.plans import backtest, growth, jobs, nightly, pipelines
 from ebbflow.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -46,6 +46,7 @@ JOBS: dict[str, Job] = {
     "class_weights": jobs.class_weights,
     "country_levels": jobs.country_levels,
     "train_churn_model": jobs.train_churn_model,
+    "bias_reduced_churn_model": jobs.bias_reduced_churn_model,
     "train_unweighted_churn_model": jobs.train_unweighted_churn_model,
     "model_roundtrip": jobs.model_roundtrip,
     "coefficient_drift": jobs.coefficient_drift,
@@ -67,6 +68,7 @@ JOBS: dict[str, Job] = {
     "person_period_covariates": jobs.person_period_covariates,
     "fit_hazard_model": jobs.fit_hazard_model,
     "dormancy_forecast": jobs.dormancy_forecast,
+    "dormancy_forecast_check": jobs.dormancy_forecast_check,
     "backtest_retraining": backtest.backtest_retraining,
     "nightly_risk_update": nightly.nightly_risk_update,
     # deposits
@@ -81,6 +83,9 @@ JOBS: dict[str, Job] = {
     "daily_deposits": jobs.daily_deposits,
     "deposit_velocity_by_cohort": jobs.deposit_velocity_by_cohort,
     "deposit_decline_thresholds": jobs.deposit_decline_thresholds,
+    "customer_growth_accounting": growth.customer_growth_accounting,
+    "deposit_attribution": growth.deposit_attribution,
+    "deposit_lifetime_value": growth.deposit_lifetime_value,
     # activity
     "link_customers": jobs.link_customers,
     "login_frequency": jobs.login_frequency,

@@ -28,6 +28,7 @@ from ebbflow.operators import (
     thresholds,
     training,
 )
+from ebbflow.operators.bias_reduced import fit_bias_reduced
 from ebbflow.operators.flatten import (
     dedupe_raw_events as dedupe_op,
     validate_raw_events as validate_op,
@@ -39,7 +40,10 @@ from ebbflow.sources.models import load_model, save_model
 from ebbflow.sources.tables import SnapshotTable, publish_view, store_step, warehouse_root
 
 RISK_VIEW = "v_retention_risk_factors"
+BIAS_REDUCED_VIEW = "v_bias_reduced_risk_factors"
 SIX_HOURS = 6 * 3_600_000_000
+#: 28 December 2020, midnight UTC.
+FORECAST_CHECKED_AT = 1_609_113_600_000_000
 
 
 def _table(spark: SparkSession, name: str, root: str | None = None) -> SnapshotTable:
@@ -303,6 +307,17 @@ def train_unweighted_churn_model(spark: SparkSession, data_dir: str, root: str |
     return _train_and_save(spark, inputs.feature_store(spark, data_dir), "churn_model_unweighted", False, root)
 
 
+def bias_reduced_churn_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The balanced churn model with finite weights for countries whose devices all churned or all stayed.
+
+    Saved as ``bias_reduced_churn_model``; its risk factors are published as a view of their own."""
+    fit = fit_bias_reduced(training.training_matrix(inputs.feature_store(spark, data_dir)))
+    save_model(spark, "bias_reduced_churn_model", fit.coefficients(spark), fit.levels_frame(spark), fit.report(), root=root)
+    coefficients, _, _ = load_model(spark, "bias_reduced_churn_model", root=root)
+    publish_view(spark, report.risk_factors(coefficients), BIAS_REDUCED_VIEW, root=root)
+    return coefficients.select("processed_input", "category", "weight", "p_value")
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str, name: str = "churn_model_roundtrip", root: str | None = None) -> DataFrame:
     """Save the stored coefficient table as a named model and load it back."""
     save_model(spark, name, inputs.model_weights(spark, data_dir), root=root)
@@ -438,6 +453,20 @@ def dormancy_forecast(spark: SparkSession, data_dir: str, root: str | None = Non
     return _write_and_read(spark, found, "dormancy_forecast", root=root)
 
 
+def dormancy_forecast_check(spark: SparkSession, data_dir: str, as_of: int = FORECAST_CHECKED_AT, root: str | None = None) -> DataFrame:
+    """The dormancy forecast as made at the instant ``as_of``, held against what happened since.
+
+    The model is fitted on the events up to then. The forecast is kept as the
+    snapshot tagged with ``as_of``."""
+    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir, as_of, start=None, end=None)
+    coefficients = risk_periods.fit_hazard_model(risk_periods.risk_periods(flat, bounds)).coefficients(spark)
+    distinct = inputs.distinct_flat(spark, data_dir, with_any_slot=True)
+    totals = deposits.user_deposit_totals(features.hide_after(distinct, as_of))
+    made = forecast.survival_forecast(forecast.active_devices(flat, bounds), coefficients, totals)
+    kept = _table(spark, "dormancy_forecast_as_of", root).write(made, tag=str(as_of))
+    return forecast.check_forecast(spark.read.schema(made.schema).parquet(kept), inputs.all_flat_events(spark, data_dir), distinct)
+
+
 # -------------------------------------------------------------------- deposits
 def deposit_decline_thresholds(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """How far logins, sessions or engagement must drop before a device's deposits decline in the week after."""

@@ -385,12 +385,14 @@ SELECT user_pseudo_id, CAST(date_trunc('week', {_UTC_DAY}) AS DATE) AS week_star
        count(*) AS logins, count(DISTINCT {_UTC_DAY}) AS login_days
 FROM flat WHERE user_pseudo_id IS NOT NULL AND event_name = 'login' GROUP BY 1, 2"""
 
-LINK_CUSTOMERS_SQL = f"""WITH RECURSIVE {flat_cte(None, None)},
-links AS (SELECT DISTINCT user_pseudo_id AS device, user_id AS account FROM flat WHERE user_pseudo_id IS NOT NULL AND user_id IS NOT NULL),
+CUSTOMERS_CTE = """links AS (SELECT DISTINCT user_pseudo_id AS device, user_id AS account FROM flat WHERE user_pseudo_id IS NOT NULL AND user_id IS NOT NULL),
 neighbours AS (SELECT DISTINCT a.device, b.device AS other FROM links a JOIN links b USING (account)),
 reach AS (SELECT DISTINCT user_pseudo_id AS device, user_pseudo_id AS other FROM flat WHERE user_pseudo_id IS NOT NULL
           UNION SELECT reach.device, neighbours.other FROM reach JOIN neighbours ON neighbours.device = reach.other),
-named AS (SELECT device, min(other) AS customer_id, count(*) AS customer_devices FROM reach GROUP BY 1),
+named AS (SELECT device, min(other) AS customer_id, count(*) AS customer_devices FROM reach GROUP BY 1)"""
+
+LINK_CUSTOMERS_SQL = f"""WITH RECURSIVE {ALL_FLAT},
+{CUSTOMERS_CTE},
 accounts AS (SELECT customer_id, count(DISTINCT account) AS customer_accounts FROM named JOIN links USING (device) GROUP BY 1),
 seen AS (SELECT user_pseudo_id AS device, max(event_timestamp) AS last_seen FROM flat WHERE user_pseudo_id IS NOT NULL GROUP BY 1),
 together AS (SELECT customer_id, max(event_timestamp) AS last_seen FROM (
@@ -402,6 +404,30 @@ SELECT device AS user_pseudo_id, customer_id, customer_devices, coalesce(custome
        seen.last_seen <= c AS device_silent, together.last_seen <= c AS customer_silent
 FROM named JOIN seen USING (device) JOIN together USING (customer_id) LEFT JOIN accounts USING (customer_id), e"""
 
+CUSTOMER_GROWTH_ACCOUNTING_SQL = f"""WITH RECURSIVE {DISTINCT_FLAT},
+{CUSTOMERS_CTE},
+owners AS (SELECT account, min(customer_id) AS customer_id FROM named JOIN links USING (device) GROUP BY 1),
+last AS (SELECT max({_UTC_DAY}) AS day FROM flat),
+paid AS (SELECT coalesce(named.customer_id, owners.customer_id, 'account ' || user_id) AS customer,
+                (last.day - {_UTC_DAY}) // 7 AS ago, coalesce(deposit_amount_usd, 0) AS amount
+         FROM flat LEFT JOIN named ON user_pseudo_id = device LEFT JOIN owners ON user_id = account AND user_pseudo_id IS NULL, last
+         WHERE fintech_event_name = 'deposit_money' AND (user_pseudo_id IS NOT NULL OR user_id IS NOT NULL)),
+weeks AS (SELECT unnest(range(0, (SELECT max(ago) + 1 FROM paid))) AS ago),
+grid AS (SELECT customer, weeks.ago, count(amount) AS deposits, coalesce(sum(amount), 0) AS a
+         FROM (SELECT DISTINCT customer FROM paid) CROSS JOIN weeks LEFT JOIN paid USING (customer, ago) GROUP BY 1, 2),
+pairs AS (SELECT *, coalesce(lag(a) OVER w, 0) AS b, coalesce(max(CAST(a != 0 AS INTEGER)) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS paid_before
+          FROM grid WINDOW w AS (PARTITION BY customer ORDER BY ago DESC)),
+sums AS (SELECT ago, count(*) FILTER (WHERE deposits > 0) AS depositors, sum(a) AS deposit_amount,
+                sum(CASE WHEN b = 0 AND paid_before = 0 THEN a ELSE 0 END) AS new_amount,
+                sum(CASE WHEN b = 0 AND paid_before = 1 THEN a ELSE 0 END) AS resurrected_amount,
+                sum(CASE WHEN b != 0 AND a != 0 AND a > b THEN a - b ELSE 0 END) AS expansion_amount,
+                sum(CASE WHEN b != 0 AND a != 0 AND a < b THEN b - a ELSE 0 END) AS contraction_amount,
+                sum(CASE WHEN b != 0 AND a = 0 THEN b ELSE 0 END) AS lost_amount
+         FROM pairs GROUP BY 1)
+SELECT last.day - CAST(ago * 7 + 6 AS INTEGER) AS week_start, * EXCLUDE (ago, day),
+       (new_amount + resurrected_amount + expansion_amount) / nullif(contraction_amount + lost_amount, 0) AS quick_ratio
+FROM sums, last"""
+
 ACCOUNT_DEVICES_SQL = f"""WITH {ALL_FLAT}
 SELECT user_id, count(DISTINCT user_pseudo_id) AS devices, count(*) AS events,
        make_timestamp(min(event_timestamp)) AS first_seen_at, make_timestamp(max(event_timestamp)) AS last_seen_at
@@ -672,6 +698,7 @@ def result_sql() -> dict[str, str]:
         "deposit_trend_by_user": DEPOSIT_TREND_BY_USER_SQL,
         "deposit_decline_thresholds": DEPOSIT_DECLINE_THRESHOLDS_SQL,
         "link_customers": LINK_CUSTOMERS_SQL,
+        "customer_growth_accounting": CUSTOMER_GROWTH_ACCOUNTING_SQL,
         "net_deposits_by_country_day": NET_DEPOSITS_BY_COUNTRY_DAY_SQL,
         "deposit_funnel": DEPOSIT_FUNNEL_SQL,
         "kyc_dropoff_users": KYC_DROPOFF_USERS_SQL,

@@ -131,14 +131,19 @@ class NgramModel:
         rows = np.zeros((len(distinct), 5), dtype=np.int64)
         at = np.searchsorted(distinct, self.starts)
         for shard in np.flatnonzero(np.diff(at)):
-            rows[at[shard] : at[shard + 1]] = self._array(f"rows-{shard}", np.uint32).reshape(-1, 5)[distinct[at[shard] : at[shard + 1]] - self.starts[shard]]
+            part, place = slice(at[shard], at[shard + 1]), distinct[at[shard] : at[shard + 1]] - self.starts[shard]
+            rows[part, COUNT] = self._array(f"count-{shard}", np.int64)[place]
+            rows[part, ONCE:] = self._array(f"rows-{shard}", np.uint32).reshape(-1, 4)[place]
         return rows[back]
 
     def pair_counts(self, keys: np.ndarray) -> np.ndarray:
         distinct, back = np.unique(keys, return_inverse=True)
         counts = np.zeros(len(distinct), dtype=np.int64)
         for shard, part, place, known in self._find("pairs", self.pair_shards, distinct):
-            counts[part] = np.where(known, self._array(f"counts-{shard}", np.uint32)[place], 0)
+            found = self._array(f"counts-{shard}", np.uint32)[place].astype(np.int64)
+            if len(high := self._array(f"high-counts-{shard}", np.uint32)):
+                found += high[place].astype(np.int64) << 32
+            counts[part] = np.where(known, found, 0)
         return counts[back]
 
     def log10_probabilities(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,6 +163,13 @@ class NgramModel:
         return np.log10(p), rows[:, COUNT]
 
 
+def store_pair_counts(folder: str, shard: int, counts: np.ndarray) -> None:
+    """Counts as 32-bit numbers; a shard with larger ones keeps their upper halves in a second array."""
+    store_array(folder, f"counts-{shard}", (counts & (2**32 - 1)).astype(np.uint32))
+    if len(counts) and counts.max() >= 2**32:
+        store_array(folder, f"high-counts-{shard}", (counts >> 32).astype(np.uint32))
+
+
 def _summed(packed: DataFrame, finish, schema: str = BLOCKS) -> DataFrame:
     """One call of ``finish(shard, keys, sums)`` for each shard, with what all blocks of it add up to."""
 
@@ -209,7 +221,7 @@ def train(texts: DataFrame) -> NgramModel:
     def keep_pairs(shard: int, keys: np.ndarray, sums: np.ndarray) -> pd.DataFrame:
         counts = sums[:, 0]
         store_array(folder, f"pairs-{shard}", keys)
-        store_array(folder, f"counts-{shard}", np.minimum(counts, 2**32 - 1).astype(np.uint32))
+        store_pair_counts(folder, shard, counts)
         both = _unmix(keys)
         rows = np.zeros((2 * len(keys), 4), dtype=np.int64)
         rows[np.arange(len(keys)), np.minimum(counts, 3) - 1] = 1
@@ -225,10 +237,9 @@ def train(texts: DataFrame) -> NgramModel:
     model.pair_discounts = discounts(np.sum([np.frombuffer(row["sums"], dtype=np.int64) for row in totals], axis=0).tolist() if totals else [0] * 4)
 
     def keep_rows(shard: int, keys: np.ndarray, sums: np.ndarray) -> pd.DataFrame:
-        counts = np.array(mapped_array(folder, f"count-{shard}", np.int64))
-        rows = np.zeros((len(counts), 5), dtype=np.uint32)
-        rows[:, COUNT] = np.minimum(counts, 2**32 - 1)
-        rows[keys.astype(np.int64) - int(word_cuts[shard]), ONCE:] = sums
+        counts = mapped_array(folder, f"count-{shard}", np.int64)
+        rows = np.zeros((len(counts), 4), dtype=np.uint32)
+        rows[keys.astype(np.int64) - int(word_cuts[shard])] = sums
         store_array(folder, f"rows-{shard}", rows)
         often = np.bincount(np.minimum(sums[:, 3], 5), minlength=6)
         return pd.DataFrame({"often": [[*often[1:5].tolist(), int((sums[:, 3] >= 3).sum())]]})

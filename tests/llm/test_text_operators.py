@@ -232,3 +232,14 @@ def test_empty_tables(spark, docs):
     assert ngram_model.score(docs, ngram_model.train(none)).where("log10 is null").count() == 0
     assert toxicity.score(docs, toxicity.train(none.withColumn("toxic", F.lit(1)))).where("toxicity between 0 and 1").count() == docs.count()
     assert decontamination.drop_contaminated(docs, none.withColumn("item_id", F.lit(1))).columns == docs.columns
+
+
+def test_counts_beyond_32_bits_are_kept(warehouse):
+    keys, counts = np.array([3, 8, 9], dtype=np.uint64), np.array([7, 2**32 - 1, 5 * 2**32 + 11])
+    model = ngram_model.NgramModel(warehouse, starts=[0, 3])
+    ngram_model.store_array(warehouse, "pairs-0", keys)
+    ngram_model.store_pair_counts(warehouse, 0, counts)
+    ngram_model.store_array(warehouse, "count-0", counts)
+    ngram_model.store_array(warehouse, "rows-0", np.arange(12, dtype=np.uint32))
+    assert model.pair_counts(np.array([9, 4, 3, 8], dtype=np.uint64)).tolist() == [counts[2], 0, 7, counts[1]]
+    assert model.word_rows(np.array([2, 0])).tolist() == [[counts[2], 8, 9, 10, 11], [7, 0, 1, 2, 3]]

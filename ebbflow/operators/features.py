@@ -173,7 +173,8 @@ def _feature_aggregates(cutoff: int) -> list[Column]:
     ]
 
 
-def _derive(agg: DataFrame, cutoff: int) -> DataFrame:
+def finish_features(agg: DataFrame, cutoff: int | Column, *more: str) -> DataFrame:
+    """Turn per-device aggregates into the published feature columns, followed by the columns ``more``."""
     c = F.lit(cutoff)
     sessions = F.col("total_sessions")
     per_session = F.when(sessions > 0, sessions)
@@ -197,6 +198,7 @@ def _derive(agg: DataFrame, cutoff: int) -> DataFrame:
             "sessions_per_day"
         ),
         F.when(F.col("latest_ts") > c, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("churned"),
+        *more,
     )
 
 
@@ -232,7 +234,7 @@ def user_features(
     if incremental:
         # Changed devices fall out of the same aggregate: latest event after L.
         agg = agg.where(F.col("latest_ts") > F.lit(bounds.lookback))
-    return _derive(agg, bounds.cutoff)
+    return finish_features(agg, bounds.cutoff)
 
 
 def hide_after(flat: DataFrame, as_of: int | None) -> DataFrame:
@@ -266,6 +268,7 @@ __all__ = [
     "changed_users",
     "collect_bounds",
     "features_as_of",
+    "finish_features",
     "hide_after",
     "primary_country",
     "time_bounds",

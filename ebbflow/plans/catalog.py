@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbflow.plans import backtest, growth, jobs, nightly, pipelines
+from ebbflow.plans import backtest, dormancy, growth, jobs, nightly, pipelines
 from ebbflow.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -71,6 +71,7 @@ JOBS: dict[str, Job] = {
     "dormancy_forecast_check": jobs.dormancy_forecast_check,
     "backtest_retraining": backtest.backtest_retraining,
     "nightly_risk_update": nightly.nightly_risk_update,
+    "nightly_dormancy_alerts": dormancy.nightly_dormancy_alerts,
     # deposits
     "deposit_velocity": jobs.deposit_velocity,
     "deposit_trend_by_user": jobs.deposit_trend_by_user,

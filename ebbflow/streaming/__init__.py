@@ -3,7 +3,7 @@
 Every stream reads the export's ``raw_events`` with the declared schema,
 keeps its progress in a checkpoint under the warehouse folder and writes with
 exactly-once semantics: append-only results go to Spark's file sink (whose
-commit log hides uncommitted files), keyed results are upserted from
-``foreachBatch`` into snapshot tables tagged with the batch id, so a replayed
-batch after a restart is recognised and skipped.
+commit log hides uncommitted files), and jobs whose rows change later write each
+batch's rows with its batch id to plain Parquet, where readers take the latest
+row of each key. A batch that is run again after a restart changes nothing.
 """

@@ -79,23 +79,6 @@ def test_flatten_job_writes_partitioned_table_and_quarantine(spark, data_root, w
     assert quarantine.exceptAll(expected).count() == 0 and expected.exceptAll(quarantine).count() == 0
 
 
-def test_keyed_table_upserts_replays_and_compacts(spark, warehouse):
-    from ebbflow.sources.keyed import KeyedTable
-
-    schema = "k string, s bigint, v bigint"
-    t = KeyedTable(spark, warehouse, "kt", ["k", "s"], compact_every=2)
-    assert t.read() is None
-    t.upsert(spark.createDataFrame([("a", 1, 1), (None, 1, 1), ("b", None, 1)], schema), 0)
-    t.upsert(spark.createDataFrame([("a", 1, 2), (None, 1, 2)], schema), 1)  # compacts here
-    t.upsert(spark.createDataFrame([("a", 1, 99)], schema), 1)  # replay of batch 1: ignored
-    t.upsert(spark.createDataFrame([("c", 3, 3), ("b", None, 3)], schema), 2)
-    got = sorted(map(tuple, t.read().collect()), key=repr)
-    assert got == sorted([("a", 1, 2), (None, 1, 2), ("b", None, 3), ("c", 3, 3)], key=repr)
-    assert len(t.bases.commits()) == 1
-    t.compact()
-    assert sorted(map(tuple, t.read().collect()), key=repr) == got
-
-
 def test_sessions_from_the_stored_flat_table(spark, data_root, warehouse):
     data_dir = f"{data_root}/sf0.01"
     jobs.flatten_events(spark, data_dir, root=warehouse)
@@ -104,18 +87,6 @@ def test_sessions_from_the_stored_flat_table(spark, data_root, warehouse):
     assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, fresh.collect()), key=repr)
 
 
-def test_append_table_is_exactly_once_and_compacts(spark, warehouse):
-    from ebbflow.sources.keyed import AppendTable
-
-    t = AppendTable(spark, warehouse, "at", compact_every=2)
-    assert t.read() is None
-    for i in range(5):
-        t.append(spark.createDataFrame([(i,), (i,)], "x long"), i)
-    t.append(spark.createDataFrame([(99,)], "x long"), 3)  # replay: ignored
-    assert sorted(r.x for r in t.read().collect()) == sorted([0, 0, 1, 1, 2, 2, 3, 3, 4, 4])
-    assert len(t.paths()) <= 2
-
-
 def test_end_to_end_equals_its_stages_composed_by_hand(spark, data_root, warehouse):
     from ebbflow.operators import features, report, training
     from ebbflow.operators.model import train_churn_model

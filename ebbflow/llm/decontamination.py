@@ -26,18 +26,33 @@ PASS_BYTES = 16_000_000
 LEAKS = "array<struct<item_id: long, containment: double>>"
 
 
-def _shingles(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _words(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashed words of slices of texts, and where each text's begin."""
     for _, _, data, offsets in text_slices(column):
         starts, ends, bounds = find_words(data, offsets, BETWEEN_SPACES)
-        yield hash_shingles(hash_words(data, starts, ends), bounds, size)
+        yield hash_words(data, starts, ends), bounds
 
 
 class ItemIndex:
-    """MinHash values of items by size class, with their shingles."""
+    """MinHash values of items by size class, with their shingles.
+
+    An item of fewer words than a shingle has is one phrase, found by its hash.
+    """
 
     def __init__(self, ids: list[int], texts: list[str], words_each: int, least: float, miss: float):
         self.ids, self.words_each, self.least = ids, words_each, least
-        self.items = [np.unique(s[a:b]) for s, first in _shingles(pa.array(texts, pa.string()), words_each) for a, b in zip(first[:-1], first[1:])]
+        self.items: list[np.ndarray] = []
+        phrases: dict[int, list[tuple[int, int]]] = {}
+        for words, bounds in _words(pa.array(texts, pa.string())):
+            shingles, first = hash_shingles(words, bounds, words_each)
+            counts = np.diff(bounds)
+            for count in range(1, words_each):
+                hashes, start = hash_shingles(words, bounds, count)
+                own = np.flatnonzero(counts == count)
+                phrases.setdefault(count, []).extend(zip(hashes[start[own]].tolist(), (len(self.items) + own).tolist()))
+            self.items += [np.unique(shingles[a : b if count >= words_each else a]) for count, a, b in zip(counts, first[:-1], first[1:])]
+        #: Sorted hashes and items of the phrases of each length.
+        self.phrases = {count: (np.array([h for h, _ in sorted(found)], dtype=np.uint64), [item for _, item in sorted(found)]) for count, found in phrases.items() if found}
         # An item of 2**c shingles or more, found to the least degree, in a window of 2**(c + 2).
         similarity = least / (4 + 1 - least)
         hashes = math.ceil(math.log(miss) / math.log1p(-similarity))
@@ -83,10 +98,23 @@ class ItemIndex:
                         found.add((int(texts[w]), int(items[j])))
         return found
 
+    def phrases_in(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Text and item of every phrase whose words stand in a text one after another."""
+        for count, (hashes, items) in self.phrases.items():
+            found, first = hash_shingles(words, bounds, count)
+            places = np.flatnonzero(hashes[np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)] == found)
+            texts = np.searchsorted(first, places, side="right") - 1
+            for text, value in set(zip(texts.tolist(), found[places].tolist())):
+                a, b = np.searchsorted(hashes, np.uint64(value)), np.searchsorted(hashes, np.uint64(value), side="right")
+                yield from ((text, item) for item in items[a:b])
+
     def leaks(self, column: pa.Array) -> Iterator[list[dict]]:
         """For each text, the items it contains to the least degree or more."""
-        for shingles, first in _shingles(column, self.words_each):
+        for words, bounds in _words(column):
+            shingles, first = hash_shingles(words, bounds, self.words_each)
             by_text: dict[int, list[dict]] = {}
+            for text, item in sorted(self.phrases_in(words, bounds)):
+                by_text.setdefault(text, []).append({"item_id": self.ids[item], "containment": 1.0})
             sets: dict[int, np.ndarray] = {}
             for text, item in sorted(self.candidates(shingles, first)):
                 if text not in sets:
@@ -102,8 +130,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, words_each: int = 5, least
     """``docs`` with ``leaks``: each benchmark item whose shingles of ``words_each`` words stand in the text to a share of ``least`` or more.
 
     ``benchmark`` has ``item_id`` and ``text``. An item counts if its shingles stand
-    near each other. An item with fewer words only matches a text of the same
-    words. Null and empty texts match nothing. A large benchmark takes several
+    near each other. An item with fewer words counts wherever they stand one after
+    another, so leave out items that any text may hold. Null and empty texts match nothing. A large benchmark takes several
     passes over the documents, a bounded block of items each. A column named
     ``leaks`` is replaced.
     """

@@ -119,17 +119,19 @@ def _merge(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def train(labelled: DataFrame, sample: int = 2000) -> LanguageModels:
-    """Models of every language in column ``lang`` of ``labelled``, from about ``sample`` documents of each.
+    """Models of every language in column ``lang`` of ``labelled``, from about ``sample`` distinct texts of each.
 
     The sample bounds what the driver holds and sends to the workers. It is
-    drawn by a hash of the text; rows without a text or language are left out.
+    drawn by a hash of the text, and copies count once, so a language with few
+    distinct texts keeps them all. Rows without a text or language are left out.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    shares = {row["lang"]: min(1.0, sample / row["count"]) for row in labelled.groupBy("lang").count().collect()}
+    distinct = labelled.select("lang", F.xxhash64("text").alias("text")).distinct()
+    shares = {row["lang"]: min(1.0, sample / row["count"]) for row in distinct.groupBy("lang").count().collect()}
     if not shares:
         return LanguageModels({})
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).dropDuplicates()
     blocks = "lang string, keys binary, counts binary"
     counted = drawn.mapInArrow(_count, blocks).groupBy("lang").applyInPandas(_merge, blocks).collect()
     models = LanguageModels({row["lang"]: (np.frombuffer(row["keys"], dtype=np.uint64), np.frombuffer(row["counts"], dtype=np.int64)) for row in counted})

@@ -113,6 +113,12 @@ def test_languages(spark):
     assert {(found[k].language, found[k].language_score, found[k].language_accepted) for k in (900, 901)} == {("und", 0.0, False)}
 
 
+def test_languages_known_from_copies_of_one_text(spark):
+    rows = [(f"{sound} " * 40, f"x{sound}") for sound in ("ka", "lo", "mi", "stru", "ent", "vy") for _ in range(50)]
+    models = language_id.train(spark.createDataFrame(rows, "text string, lang string"), sample=5)
+    assert sorted(models.names) == sorted({lang for _, lang in rows})
+
+
 def test_toxicity(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))
@@ -130,6 +136,15 @@ def test_benchmark_items(spark, docs, texts):
     assert found == {58: [1, 2, 7], 57: [4]}
 
 
+def test_short_benchmark_items(spark):
+    items = [(1, "the secret answer is"), (2, "The SECRET"), (3, "the secret"), (4, "answer the"), (5, "yes"), (6, "one two three four five")]
+    rows = [(1, "they say the secret answer is forty two, the secret answer is"), (2, "secret the answer"), (3, "yes"), (4, None), (5, ""), (6, "answer"), (7, "zero one two three four five six")]
+    docs, table = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    expected = {k: sorted(i for i, item in items if f" {item.lower()} " in f" {text or ''} ") for k, text in rows}
+    found = {r.doc_id: sorted(x.item_id for x in r.leaks) for r in decontamination.find_items(docs, table).collect()}
+    assert found == expected and expected[1] == [1, 2, 3]
+
+
 def test_pieces(spark, docs, texts):
     vocabulary = pieces.Vocabulary(pieces.default_model())
     restored = {r.doc_id: (r.decoded, r.restored) for r in pieces.decode(pieces.encode(docs, vocabulary, check=True), vocabulary).collect()}

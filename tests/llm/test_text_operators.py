@@ -133,7 +133,8 @@ def test_benchmark_items(spark, docs, texts):
     items = {1: " ".join(long[4000:4040]), 2: " ".join([*long[100:160], "other"]), 3: "a b c d e f g", 4: "ab", 5: None, 6: "", 7: " ".join(long[50:58])}
     table = spark.createDataFrame(list(items.items()), "item_id long, text string")
     found = {r.doc_id: sorted(x.item_id for x in r.leaks) for r in decontamination.find_items(docs, table).collect() if r.leaks}
-    assert found == {58: [1, 2, 7], 57: [4]}
+    expected = {k: [4] for k, text in texts.items() if "ab" in words_of(text or "")}
+    assert len(expected) > 1 and found == expected | {58: sorted([1, 2, 7, *expected.get(58, [])])}
 
 
 def test_short_benchmark_items(spark):

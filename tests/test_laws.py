@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ebbflow.operators import features, store as store_ops
+from ebbflow.operators import features, flatten, store as store_ops
 from ebbflow.operators.flatten import dedupe_raw_events, flatten_events
 from ebbflow.plans import inputs, pipelines
 from ebbflow.schemas import FEATURE_COLUMNS, FEATURE_STORE
@@ -128,3 +128,18 @@ def test_events_between_cutoff_and_as_of_change_only_the_label(spark):
         changed = {k for k in da if da[k] != db[k]}
         assert changed <= {"churned"}
     assert (a["u2"].churned, b["u2"].churned) == (1, 0)
+
+
+@pytest.mark.parametrize("most_keys", [0, 1000])
+def test_only_repeated_rows_are_compared_whole(spark, monkeypatch, most_keys):
+    one = raw_row("u1", micros(5), "login", 7, "/a", 5, "x", "y", "ZZ")
+    nothing_known = raw_row(None, micros(5), "login", params=[])
+    other_page = raw_row("u1", micros(5), "login", 7, "/b", 5, "x", "y", "ZZ")
+    alone = [raw_row("u2", micros(6, h), "login", 8) for h in range(20)]
+    raw = raw_frame(spark, [one, one, other_page, nothing_known, nothing_known, nothing_known, *alone])
+    once, repeated = flatten.split_repeats(raw, flatten.repeated_keys(raw))
+    assert (once.count(), repeated.count()) == (20, 6)
+    monkeypatch.setattr(flatten, "MOST_KEYS", most_keys)
+    assert sorted(r.copies for r in dedupe_raw_events(raw).collect()) == [1] * 21 + [2, 3]
+    assert flatten.distinct_raw_events(raw).count() == flatten.distinct_flat_events(raw).count() == 23
+    assert flatten.new_raw_events(raw, raw_frame(spark, [one, alone[0]])).count() == 21

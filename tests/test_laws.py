@@ -1,5 +1,8 @@
 """Laws of the store refresh, replay, de-duplication and point-in-time features."""
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,3 +146,11 @@ def test_only_repeated_rows_are_compared_whole(spark, monkeypatch, most_keys):
     assert sorted(r.copies for r in dedupe_raw_events(raw).collect()) == [1] * 21 + [2, 3]
     assert flatten.distinct_raw_events(raw).count() == flatten.distinct_flat_events(raw).count() == 23
     assert flatten.new_raw_events(raw, raw_frame(spark, [one, alone[0]])).count() == 21
+
+
+def test_rows_without_a_repeat_are_read_by_needed_columns(spark, data_dir):
+    amounts = flatten.distinct_flat_events(inputs.raw_events(spark, data_dir)).select("event_name", "deposit_amount_usd")
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        amounts.explain("formatted")
+    scans = [line for line in plan.getvalue().splitlines() if line.startswith("ReadSchema") and "event_params" in line]
+    assert any("stream_id" not in line for line in scans)

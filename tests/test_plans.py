@@ -45,6 +45,12 @@ def test_features_are_one_device_aggregation(spark, data_dir):
     assert plan.count("Exchange") == 2
 
 
+def test_features_keep_no_sets_of_values_in_a_task(spark, data_dir):
+    flat = inputs.flat_events(spark, data_dir)
+    plan = _plan(features.user_features(flat, features.collect_bounds(flat)))
+    assert "ObjectHashAggregate" not in plan and "HashAggregate" in plan
+
+
 def test_no_python_in_flatten_and_features(spark, data_dir):
     flat = inputs.flat_events(spark, data_dir)
     for df in (flat, features.user_features(flat, features.collect_bounds(flat))):

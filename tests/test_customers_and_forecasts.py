@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbflow.operators import customers, forecast, thresholds
+from ebbflow.operators.deposits import deposit_events
 from ebbflow.operators.features import Bounds
 from ebbflow.operators.flatten import flatten_events
-from ebbflow.plans import backtest, nightly
+from ebbflow.plans import backtest, inputs, nightly
 from ebbflow.sources.models import load_model
 from ebbflow.sources.tables import store_step
 from tests.rows import micros, raw_frame, raw_row
@@ -128,3 +129,22 @@ def test_nightly_runs_go_on_where_they_stopped(spark, data_root, warehouse):
     assert latest.items() <= current.items()
     with pytest.raises(ValueError):
         nightly.nightly_risk_update(spark, source, (dt.date(2020, 12, 31),), root=warehouse)
+
+
+def test_forecast_check_reads_events_once(spark, warehouse):
+    # Made-up events and forecast; every event that is read is counted.
+    events = [raw_row(f"u{k}", micros(day), "purchase", 1, "/a", value_int=5) for k in range(20) for day in (1, 2 + k % 5)]
+    seen = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda ts: seen.add(1) or ts, "long").asNondeterministic()
+    flat = flatten_events(raw_frame(spark, events))
+    made = spark.createDataFrame([(f"u{k}", 1, day, 0.9 - day / 10 - k / 100, 1.0) for k in range(20) for day in (1, 2, 3)], "user_pseudo_id string, current_period int, k int, active_probability double, predicted_deposits double")
+    found = forecast.check_forecast(made, flat.withColumn("event_timestamp", counted("event_timestamp")), flat, store_step(spark, warehouse)).collect()
+    assert [(r.k, r.users, r.observed_active, r.observed_deposits) for r in found] == [(1, 20, 16, 20), (2, 20, 12, 40), (3, 20, 8, 60)]
+    assert seen.value == len(events)
+
+
+def test_distinct_deposits(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    expected = deposit_events(inputs.distinct_flat(spark, source, with_any_slot=True))
+    found = inputs.distinct_deposits(spark, source)
+    assert found.count() and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbflow import schemas
-from ebbflow.operators.features import user_features
+from ebbflow.operators.features import FEATURE_EVENT_COLUMNS, collect_bounds, user_features
 from ebbflow.operators.scoring import score_users
 from ebbflow.operators.store import upsert
 from ebbflow.plans import inputs
@@ -35,11 +35,15 @@ def nightly_store(spark: SparkSession, data_dir: str, root: str | None = None) -
     return SnapshotTable(spark, warehouse_root(spark, root), f"nightly/{key}")
 
 
-def _run(spark: SparkSession, data_dir: str, day: dt.date, before: DataFrame, root: str | None) -> dict[str, DataFrame]:
+def _shards(day: dt.date) -> tuple[str, str]:
+    """First and last shard that the run of a date reads."""
+    return (day - dt.timedelta(days=SHARDS - 1)).strftime("%Y%m%d"), day.strftime("%Y%m%d")
+
+
+def _run(spark: SparkSession, data_dir: str, events: DataFrame, day: dt.date, before: DataFrame, root: str | None) -> dict[str, DataFrame]:
     """The store after one run, and the risk of every recomputed device before and after it."""
-    start = (day - dt.timedelta(days=SHARDS - 1)).strftime("%Y%m%d")
-    flat, bounds = inputs.flat_events_and_bounds(spark, data_dir, start=start, end=day.strftime("%Y%m%d"))
-    delta = store_step(spark, root)(user_features(flat, bounds, incremental=True))
+    flat = events.where(F.col("event_date").between(*_shards(day)))
+    delta = store_step(spark, root)(user_features(flat, collect_bounds(flat), incremental=True, restrict_first=True))
     weights = inputs.model_weights(spark, data_dir)
     risk = lambda rows, name: score_users(rows, weights).select(KEY, F.col("churn_probability").alias(name))
     earlier = before.join(delta.select(KEY), KEY, "left_semi")
@@ -50,22 +54,27 @@ def _run(spark: SparkSession, data_dir: str, day: dt.date, before: DataFrame, ro
 def nightly_risk_update(spark: SparkSession, data_dir: str, run_dates: tuple[dt.date, ...] = RUN_DATES, root: str | None = None) -> DataFrame:
     """Run the refresh for each of ``run_dates`` that is not published yet; returns the risk changes of all of them.
 
-    A run reads the seven shards up to its date. The first one starts from the
-    export's ``feature_store``. Current scores of all stored devices are
-    published as the view ``v_current_churn_risk``. Dates must rise, and a date
-    before the last published one can't be added, as it would put older
-    features over newer ones.
+    A run reads the seven shards up to its date. As the shards of several runs
+    overlap, they are flattened and stored once for all of them. The first run
+    starts from the export's ``feature_store``. Current scores of all stored
+    devices are published as the view ``v_current_churn_risk``. Dates must rise,
+    and a date before the last published one can't be added, as it would put
+    older features over newer ones.
     """
     published = nightly_store(spark, data_dir, root)
     done = {tag: path for _, path, tag in published.commits()}
-    paths = []
+    missing = [day for day in run_dates if day.isoformat() not in done]
+    paths, events = [], None
     for day in run_dates:
         tag = day.isoformat()
         if tag not in done:
             if done and tag < max(done):
                 raise ValueError(f"run date {tag} lies before the last published one, {max(done)}")
+            if events is None:
+                flat = inputs.flat_events(spark, data_dir, _shards(min(missing))[0], _shards(max(missing))[1])
+                events = store_step(spark, root)(flat.select("event_date", *FEATURE_EVENT_COLUMNS))
             before = spark.read.schema(schemas.FEATURE_STORE).parquet(f"{done[max(done)]}/store") if done else inputs.feature_store(spark, data_dir)
-            done[tag] = published.write_parts(_run(spark, data_dir, day, before, root), tag=tag)
+            done[tag] = published.write_parts(_run(spark, data_dir, events, day, before, root), tag=tag)
         paths.append(done[tag])
     if done:
         current = spark.read.schema(schemas.FEATURE_STORE).parquet(f"{done[max(done)]}/store")

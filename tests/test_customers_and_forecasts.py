@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ebbflow.operators import customers, forecast, thresholds
 from ebbflow.operators.deposits import deposit_events
-from ebbflow.operators.features import Bounds
+from ebbflow.operators.features import Bounds, collect_bounds, user_features
 from ebbflow.operators.flatten import flatten_events
+from ebbflow.operators.scoring import score_users
 from ebbflow.plans import backtest, inputs, nightly
 from ebbflow.sources.models import load_model
 from ebbflow.sources.tables import store_step
@@ -131,6 +132,19 @@ def test_nightly_runs_go_on_where_they_stopped(spark, data_root, warehouse):
         nightly.nightly_risk_update(spark, source, (dt.date(2020, 12, 31),), root=warehouse)
 
 
+def test_nightly_runs_flatten_their_shards_once(spark, data_root, warehouse, monkeypatch):
+    source, days, read = f"{data_root}/sf0.001", [dt.date(2021, 1, d) for d in (1, 2, 3)], []
+    flat_events = inputs.flat_events
+    monkeypatch.setattr(inputs, "flat_events", lambda spark, folder, start, end: read.append((start, end)) or flat_events(spark, folder, start, end))
+    found = nightly.nightly_risk_update(spark, source, tuple(days), root=warehouse).collect()
+    assert read == [("20201226", "20210103")]
+    for day in days:
+        flat = flat_events(spark, source, (day - dt.timedelta(days=6)).strftime("%Y%m%d"), day.strftime("%Y%m%d"))
+        delta = score_users(user_features(flat, collect_bounds(flat), incremental=True), inputs.model_weights(spark, source))
+        risk = {r.user_pseudo_id: r.churn_probability for r in delta.collect()}
+        assert risk and {r.user_pseudo_id: r.churn_probability for r in found if r.run_date == day} == pytest.approx(risk)
+
+
 def test_forecast_check_reads_events_once(spark, warehouse):
     # Made-up events and forecast; every event that is read is counted.
     events = [raw_row(f"u{k}", micros(day), "purchase", 1, "/a", value_int=5) for k in range(20) for day in (1, 2 + k % 5)]

@@ -33,12 +33,15 @@ def nightly_dormancy_alerts(spark: SparkSession, data_dir: str, run_dates: tuple
     sessions, add the newest shards to the stored device histories. Dates that are
     done are not run again, so a stopped job goes on at the first open one. Days
     left out between two run dates are taken in together. A date before the last
-    one taken in can't be added.
+    one taken in can't be added. Where several runs are open, the shards after the
+    first one's are split by day beforehand.
     """
     home = f"{warehouse_root(spark, root)}/dormancy/{run_key('dormancy', data_dir)}"
     history, alerts = DeviceHistory(spark, home, "devices"), SnapshotTable(spark, home, "alerts")
     taken, written = sorted(history.done()), {tag: path for _, path, tag in alerts.commits()}
     found = []
+    steps = [step for day in run_dates if day.isoformat() not in written for step in (day - DAY, day) if step.isoformat() not in taken]
+    source = data_dir
     for day in run_dates:
         tag = day.isoformat()
         if tag not in written:
@@ -47,8 +50,10 @@ def nightly_dormancy_alerts(spark: SparkSession, data_dir: str, run_dates: tuple
             for step in (day - DAY, day):
                 if step.isoformat() not in taken:
                     start = (dt.date.fromisoformat(taken[-1]) + DAY).strftime("%Y%m%d") if taken else "00000000"
-                    history.take_in(inputs.flat_events(spark, data_dir, start, step.strftime("%Y%m%d")), step.isoformat())
+                    history.take_in(inputs.flat_events(spark, source, start, step.strftime("%Y%m%d")), step.isoformat())
                     taken.append(step.isoformat())
+                    if source == data_dir and max(steps) > step:
+                        source = inputs.split_by_day(spark, data_dir, (step + DAY).strftime("%Y%m%d"), max(steps).strftime("%Y%m%d"), f"{home}/shards")
             written[tag] = alerts.write(state_changes(history, day), tag=tag)
         found.append(spark.read.parquet(written[tag]))
     if not found:

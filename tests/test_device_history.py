@@ -66,3 +66,11 @@ def test_alerts_equal_a_recount_of_all_shards(spark, data_root, warehouse, monke
         state = {row.user_pseudo_id: row.churned for row in rows}
     assert {row.change for row in got.collect()} == {"dormant", "returned"}
     assert _rows(got) == sorted(expected, key=repr)
+
+
+def test_open_runs_read_the_export_twice(spark, data_root, warehouse, monkeypatch):
+    source, read = f"{data_root}/sf0.001", []
+    read_raw_events = inputs.read_raw_events
+    monkeypatch.setattr(inputs, "read_raw_events", lambda spark, folder, start=None, end=None: read.append((folder, start, end)) or read_raw_events(spark, folder, start, end))
+    dormancy.nightly_dormancy_alerts(spark, source, tuple(dt.date(2021, 1, d) for d in (1, 2, 3)), root=warehouse)
+    assert [shards for folder, *shards in read if folder == source] == [["00000000", "20201231"], ["20210101", "20210103"]]

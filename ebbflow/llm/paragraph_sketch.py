@@ -43,8 +43,12 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(parts, lambda x: F.xxhash64(x)))
 
 
+#: The fields of an entry that name its cell in each third of a sketch.
+PLACES = "ijk"
+
+
 def _entry(digest: Column, count: Column, cells: int) -> Column:
-    """A digest with the three cells it belongs to, one in each third of the sketch."""
+    """A digest with the three cells it belongs to, by their places within each third of the sketch."""
     third = cells // 3
     return _let(
         F.xxhash64(digest, F.lit(cells)),
@@ -52,37 +56,34 @@ def _entry(digest: Column, count: Column, cells: int) -> Column:
             count.alias("n"),
             digest.alias("d"),
             h.alias("c"),
-            F.pmod(h, F.lit(third)).alias("i"),
-            (F.pmod(F.shiftright(h, 20), F.lit(third)) + third).alias("j"),
-            (F.pmod(F.shiftright(h, 40), F.lit(third)) + 2 * third).alias("k"),
+            *(F.pmod(F.shiftright(h, 20 * k), F.lit(third)).cast("int").alias(place) for k, place in enumerate(PLACES)),
         ),
     )
 
 
 EMPTY = {"n": 0, "d": 0, "c": 0}
-#: The field of an entry that names its cell in each third of a sketch.
-PLACES = "ijk"
 
 
-def _add(cell: Column, entries: Column, sign: int) -> Column:
-    return F.aggregate(entries, cell, lambda s, e: F.struct((s["n"] + sign * e["n"]).alias("n"), s["d"].bitwiseXOR(e["d"]).alias("d"), s["c"].bitwiseXOR(e["c"]).alias("c")))
+def _add(cell: Column, entries: Column) -> Column:
+    return F.aggregate(entries, cell, lambda s, e: F.struct((s["n"] + e["n"]).alias("n"), s["d"].bitwiseXOR(e["d"]).alias("d"), s["c"].bitwiseXOR(e["c"]).alias("c")))
 
 
-def _add_all(cells: Column, entries: Column, count: int, sign: int) -> Column:
+def _add_all(cells: Column, entries: Column, count: int) -> Column:
     """``cells`` with every entry added to its three. A third's cells only look at the one place that an entry has there."""
     third = count // 3
 
     def part(k: int) -> Column:
-        return F.transform(F.slice(cells, k * third + 1, third), lambda cell, at: _add(cell, F.filter(entries, lambda e: e[PLACES[k]] == at + k * third), sign))
+        return F.transform(F.slice(cells, k * third + 1, third), lambda cell, at: _add(cell, F.filter(entries, lambda e: e[PLACES[k]] == at)))
 
     return F.concat(*(part(k) for k in range(3)))
 
 
-def sketch(digests: Column, cells: int = CELLS) -> Column:
-    """Cells of count, digests and their check hashes."""
+def sketch(digests: Column, cells: int = CELLS, less: Column | None = None) -> Column:
+    """Cells of count, digests and their check hashes; those of the digests ``less`` are taken away."""
     empty = F.array_repeat(F.struct(*(F.lit(v).cast("long").alias(k) for k, v in EMPTY.items())), cells)
-    entries = F.transform(digests, lambda d: _entry(d, F.lit(1).cast("long"), cells))
-    return _let(entries, lambda e: _add_all(empty, e, cells, 1))
+    counted = lambda part, n: F.transform(part, lambda d: _entry(d, F.lit(n).cast("long"), cells))
+    entries = counted(digests, 1) if less is None else F.concat(counted(digests, 1), counted(less, -1))
+    return _let(entries, lambda e: _add_all(empty, e, cells))
 
 
 def _power(n: Column, most: int) -> Column:
@@ -105,7 +106,7 @@ def _split(digests: Column, power: Column, bits: int) -> Column:
 
 def grouped(digests: Column) -> Column:
     """The digests in the groups of the document's fingerprint."""
-    return _split(digests, _power(F.size(digests), STORED_GROUP), 33)
+    return _let(digests, lambda d: _split(d, _power(F.size(d), STORED_GROUP), 33))
 
 
 def fingerprint(groups: Column) -> Column:
@@ -131,17 +132,21 @@ def from_text(text: Column) -> Column:
     return F.transform(F.split(text, ";"), lambda group: F.transform(F.split(group, ","), cell))
 
 
-def peel(a: Column, b: Column, cells: int) -> Column:
-    """Digests that only one of two sketches holds, as ``found``; ``done`` tells if all were recovered."""
-    left = F.zip_with(a, b, lambda x, y: F.struct((x["n"] - y["n"]).alias("n"), x["d"].bitwiseXOR(y["d"]).alias("d"), x["c"].bitwiseXOR(y["c"]).alias("c")))
+def difference(a: Column, b: Column) -> Column:
+    """One sketch less the other: what both hold cancels out."""
+    return F.zip_with(a, b, lambda x, y: F.struct((x["n"] - y["n"]).alias("n"), x["d"].bitwiseXOR(y["d"]).alias("d"), x["c"].bitwiseXOR(y["c"]).alias("c")))
+
+
+def peel(left: Column, cells: int) -> Column:
+    """Digests that a ``difference`` of two sketches still holds, as ``found``; ``done`` tells if all were recovered."""
 
     def step(state: Column, _: Column) -> Column:
         single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["d"], F.lit(cells)) == c["c"]))
-        entries = F.array_distinct(F.transform(single, lambda c: _entry(c["d"], c["n"], cells)))
+        entries = F.array_distinct(F.transform(single, lambda c: _entry(c["d"], -c["n"], cells)))
         return _let(
             entries,
             lambda e: F.when(F.size(e) == 0, state).otherwise(
-                F.struct(_add_all(state["cells"], e, cells, -1).alias("cells"), F.concat(state["found"], F.transform(e, lambda x: x["d"])).alias("found"))
+                F.struct(_add_all(state["cells"], e, cells).alias("cells"), F.concat(state["found"], F.transform(e, lambda x: x["d"])).alias("found"))
             ),
         )
 
@@ -163,7 +168,7 @@ def _sum_of_cells(rows: Column) -> Column:
 def compare(a: Column, b: Column) -> Column:
     """What two fingerprints tell by themselves: for each group the digests ``found`` in only one, and whether these are all (``done``)."""
     groups = F.least(F.size(a), F.size(b))
-    return F.zip_with(_folded(a, groups, _sum_of_cells), _folded(b, groups, _sum_of_cells), lambda x, y: peel(x, y, CELLS))
+    return F.zip_with(_folded(a, groups, _sum_of_cells), _folded(b, groups, _sum_of_cells), lambda x, y: peel(difference(x, y), CELLS))
 
 
 def _resketched(a: Column, b: Column) -> Column:
@@ -173,7 +178,7 @@ def _resketched(a: Column, b: Column) -> Column:
         if not sizes:
             return F.concat(F.array_except(x, y), F.array_except(y, x))
         cells, *larger = sizes
-        return _let(peel(sketch(x, cells), sketch(y, cells), cells), lambda p: F.when(p["done"], p["found"]).otherwise(tried(x, y, tuple(larger))))
+        return _let(peel(sketch(x, cells, less=y), cells), lambda p: F.when(p["done"], p["found"]).otherwise(tried(x, y, tuple(larger))))
 
     power = _power(F.size(a) + F.size(b), GROUP)
     return F.flatten(F.zip_with(_split(a, power, 0), _split(b, power, 0), lambda x, y: tried(x, y, TRIED_CELLS)))

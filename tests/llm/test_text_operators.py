@@ -166,6 +166,10 @@ def test_paragraphs(spark, texts):
         assert r.likeness == pytest.approx(1 - len(a ^ b) / (len(a) + len(b)) if a or b else 1)
 
 
+def test_grouping_works_out_the_digests_once(spark):
+    assert str(paragraph_sketch.grouped(paragraph_sketch.paragraph_digests(F.col("a")))).count("split(") == 1
+
+
 def test_licenses(spark):
     texts = ["Released under the terms of the MIT License.", "released under MIT licence; not the MIT-License", "", None, "Licensed under the Apache License, Version 2.0. See CC BY too"]
     found = {r.doc_id: r.found for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
